@@ -256,7 +256,7 @@ def used_payloads(payloads: DataFrame) -> DataFrame:
     return classified.join(ok, "payload_id", "left_semi")
 
 
-def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, keep_payload_id: bool = False) -> DataFrame:
     """One typed observation row per day of each used response.
 
     Place attributes come from the cleaned, usable location, never from the
@@ -277,11 +277,12 @@ def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE)
     days = wide.select("*", F.posexplode("_time").alias("_i", "_t"))
     measures = [F.element_at(F.col(f"_{c}"), F.col("_i") + 1).alias(c) for c in DAILY_VARIABLES.values()]
     rows = days.select(
-        F.to_date("_t").alias("date"), "location_id", "run_id", "ingested_at_utc", *measures,
+        F.to_date("_t").alias("date"), "location_id", "run_id", "payload_id", "ingested_at_utc", *measures,
     )
     place = locations.select("location_id", "city", "country", "latitude", "longitude", "timezone")
+    extra = ["payload_id"] if keep_payload_id else []
     return rows.join(place, "location_id").select(
-        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS]
+        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *extra
     )
 
 
@@ -292,14 +293,14 @@ def explode_payloads(spark: SparkSession, tables: str, source: str = DEFAULT_SOU
     return flatten(used, usable_locations(read_table(spark, tables, "locations")), source)
 
 
-def outcomes_of_runs(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+def runs_from_classified(classified: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run: fetches, failures, rows fetched and whether it may be written.
 
-    A fetch of a location missing from the list or flagged with a problem
-    counts as failed; one failed fetch aborts the whole run. Row counts come
-    from the used responses' day counts, so nothing is exploded here.
+    ``classified`` needs the columns :func:`classify` adds (no body). A fetch
+    of a location missing from the list or flagged with a problem counts as
+    failed; one failed fetch aborts the whole run. Row counts come from the
+    used responses' day counts, so nothing is exploded here.
     """
-    classified = classify(payloads)
     fetches = outcomes_of_fetches(classified)
     usable = usable_locations(locations).select("location_id", F.lit(True).alias("_usable"))
     days = classified.select(F.col("payload_id").alias("used_payload_id"), "n_days")
@@ -315,6 +316,11 @@ def outcomes_of_runs(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_of_runs(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+    """:func:`runs_from_classified` over raw stored payloads."""
+    return runs_from_classified(classify(payloads).drop("body"), locations)
+
+
 @job
 def run_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Per run: locations fetched and failed, rows fetched, ok or aborted."""
@@ -492,3 +498,41 @@ SELECT run_id, count(*) AS locations_fetched, count(*) FILTER (WHERE NOT good) A
        CASE WHEN count(*) FILTER (WHERE NOT good) = 0 THEN 'ok' ELSE 'aborted' END AS status
 FROM x GROUP BY run_id
 """
+
+EXPLODE_PAYLOADS_SQL = f"""
+WITH f AS ({FETCH_OUTCOMES_SQL}),
+p AS (SELECT payloads.* FROM payloads JOIN f ON payloads.payload_id = f.used_payload_id WHERE f.status = 'ok'),
+x AS (
+  SELECT payload_id, run_id, location_id, date_trunc('second', fetched_at) AS ingested_at_utc,
+         CAST(json_extract(body, '$.daily.time') AS VARCHAR[]) AS t,
+         {", ".join(f"CAST(json_extract(body, '$.daily.{v}') AS DOUBLE[]) AS {c}" for v, c in DAILY_VARIABLES.items())}
+  FROM p),
+u AS (SELECT *, unnest(range(len(t))) AS i FROM x),
+l AS (SELECT * FROM ({LOAD_LOCATIONS_SQL}) WHERE problem IS NULL)
+SELECT CAST(u.t[i + 1] AS DATE) AS date, l.city, l.country, l.latitude, l.longitude, l.timezone,
+       {", ".join(f"u.{c}[i + 1] AS {c}" for c in DAILY_VARIABLES.values())},
+       '{DEFAULT_SOURCE}' AS source, u.ingested_at_utc, u.location_id, u.run_id
+FROM u JOIN l USING (location_id)
+"""
+
+INGEST_RUN_SQL = """
+SELECT date, city, country, latitude, longitude, timezone,
+       {measures}, source, ingested_at_utc FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, city
+      ORDER BY (ingested_at_utc IS NULL) DESC, ingested_at_utc DESC, landed DESC,
+               run_id DESC NULLS LAST, location_id DESC NULLS LAST) AS rn
+  FROM (
+    SELECT date, city, country, latitude, longitude, timezone, {plain}, source, ingested_at_utc,
+           false AS landed, CAST(NULL AS BIGINT) AS run_id, CAST(NULL AS BIGINT) AS location_id
+    FROM weather_master
+    UNION ALL
+    SELECT date, city, country, latitude, longitude, timezone, {plain}, source, ingested_at_utc,
+           true, run_id, location_id
+    FROM ({explode}) WHERE run_id IN (SELECT run_id FROM ({runs}) WHERE status = 'ok')))
+WHERE rn = 1
+""".format(
+    measures=", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in DAILY_VARIABLES.values()),
+    plain=", ".join(DAILY_VARIABLES.values()),
+    explode=EXPLODE_PAYLOADS_SQL,
+    runs=RUN_OUTCOMES_SQL,
+)
