@@ -6,6 +6,8 @@ The chain is
   cannot be requested;
 * ``resolve_run_ranges``: turn each run request into the date range to fetch;
 * ``build_requests``: one archive request per runnable run and usable place;
+* ``fetch_payloads``: call the archive for those requests and store every
+  attempt's response;
 * ``decode_payloads``: classify every stored response, usable or why not;
 * ``fetch_outcomes``: pick the attempt that counts for each run and place;
 * ``explode_payloads``: flatten usable responses into one row per day;
@@ -28,6 +30,7 @@ from climate_spark.functions.text import parse_decimal, strip_space
 from climate_spark.schema import DAILY_VARIABLES, DEFAULT_SOURCE, MASTER_COLUMNS, OBSERVATION_COLUMNS, REQUEST_UNITS, SCHEDULE_ZONE
 from climate_spark.session import fresh_folder, job
 from climate_spark.sources import daily_folder
+from climate_spark.sources.archive import ArchiveClient, fetch_requests
 from climate_spark.sources.master_store import MasterStore
 from climate_spark.sources.tables import read_table
 
@@ -164,6 +167,19 @@ def build_requests(spark: SparkSession, tables: str) -> DataFrame:
     return requests_for(runs.select("run_id", "start_date", "end_date"), locations)
 
 
+def fetch_payloads(
+    spark: SparkSession, tables: str, client: ArchiveClient, out: str | None = None, concurrency: int | None = None
+) -> DataFrame:
+    """Call the archive once per request of ``build_requests``, with
+    retries, and store every attempt's response body below ``out``.
+
+    Needs network access to ``client.base_url``; the stored attempts are the
+    ``payloads`` input of the steps below.
+    """
+    out = out or fresh_folder(spark, "payloads")
+    return fetch_requests(build_requests(spark, tables), client, out, concurrency)
+
+
 # ------------------------------------------------------------------ payloads
 
 
