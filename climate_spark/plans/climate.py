@@ -215,6 +215,59 @@ def wet_day_frequency(spark: SparkSession, tables: str) -> DataFrame:
     return wet_days(daily_rows(read_master(spark, tables)))
 
 
+SUMMER_DAY_C = 25.0
+TROPICAL_NIGHT_C = 20.0
+
+
+def extreme_indices(
+    daily: DataFrame, wet: float = WET_MM, summer: float = SUMMER_DAY_C, tropical: float = TROPICAL_NIGHT_C
+) -> DataFrame:
+    """Yearly climate-extreme indices per city.
+
+    * ``summer_days``: days with maximum above ``summer``;
+    * ``tropical_nights``: days with minimum above ``tropical``;
+    * ``rx1day_mm``: wettest day;
+    * ``rx5day_mm``: wettest five consecutive calendar days ending in the
+      year, counted only where all five days have a value;
+    * ``sdii_mm``: mean precipitation of wet days (at least ``wet``), NULL
+      without wet days;
+    * ``dtr_c``: mean daily range, maximum minus minimum;
+    * ``cwd_days``: longest run of consecutive wet days, by the year of its
+      first day, 0 when none starts in the year.
+
+    The five-day sums are a calendar-day range window per city; the master
+    holds one row per city and day, so a window partition is bounded by the
+    calendar span of one city. The yearly aggregate then reuses the window's
+    partitioning by city, without another shuffle.
+    """
+    p = F.col("precipitation_sum_mm")
+    w5 = Window.partitionBy("city").orderBy(day_number("date")).rangeBetween(-4, 0)
+    rows = daily.withColumns({"_p5": F.sum(p).over(w5), "_n5": F.count(p).over(w5)})
+    wet_p = F.when(p >= wet, p)
+    per_year = rows.groupBy("city", "year").agg(
+        F.count(F.when(F.col("temp_max_c") > summer, F.lit(1))).alias("summer_days"),
+        F.count(F.when(F.col("temp_min_c") > tropical, F.lit(1))).alias("tropical_nights"),
+        F.max(p).alias("rx1day_mm"),
+        F.max(F.when(F.col("_n5") == 5, F.col("_p5"))).alias("rx5day_mm"),
+        F.when(F.count(wet_p) > 0, F.sum(wet_p) / F.count(wet_p)).alias("sdii_mm"),
+        F.avg(F.col("temp_max_c") - F.col("temp_min_c")).alias("dtr_c"),
+        F.count(F.lit(1)).alias("data_days"),
+    )
+    wet_runs = runs(daily, ["city"], p >= wet).groupBy("city", F.year("start_date").alias("year")).agg(
+        F.max("days").alias("cwd_days")
+    )
+    return per_year.join(wet_runs, ["city", "year"], "left").withColumn(
+        "cwd_days", F.coalesce(F.col("cwd_days"), F.lit(0))
+    )
+
+
+@job
+def climate_extremes_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Summer days, tropical nights, wettest day and five days, wet-day
+    intensity, daily range and longest wet spell per city and year."""
+    return extreme_indices(daily_rows(read_master(spark, tables)))
+
+
 def country_rollup(master: DataFrame) -> DataFrame:
     """Country-month rows, country subtotals and one overall row (ROLLUP)."""
     from climate_spark.sources.tables import measures_without_nan
@@ -543,3 +596,21 @@ SELECT city, CAST(rank AS INTEGER) AS rank, date, temp_max_c FROM (
   SELECT city, date, temp_max_c, row_number() OVER (PARTITION BY city ORDER BY temp_max_c DESC, date) AS rank
   FROM m WHERE temp_max_c IS NOT NULL) WHERE rank <= 10
 """
+
+CLIMATE_EXTREMES_BY_YEAR_SQL = _M + _RUNS.format(value="precipitation_sum_mm", cond="precipitation_sum_mm >= 1") + """
+, x AS (SELECT *, sum(precipitation_sum_mm) OVER w AS p5, count(precipitation_sum_mm) OVER w AS n5 FROM m
+        WINDOW w AS (PARTITION BY city ORDER BY date RANGE BETWEEN INTERVAL 4 DAY PRECEDING AND CURRENT ROW)),
+y AS (SELECT city, year,
+             count(*) FILTER (WHERE temp_max_c > 25) AS summer_days,
+             count(*) FILTER (WHERE temp_min_c > 20) AS tropical_nights,
+             max(precipitation_sum_mm) AS rx1day_mm,
+             max(p5) FILTER (WHERE n5 = 5) AS rx5day_mm,
+             CASE WHEN count(*) FILTER (WHERE precipitation_sum_mm >= 1) > 0
+                  THEN sum(precipitation_sum_mm) FILTER (WHERE precipitation_sum_mm >= 1)
+                       / count(*) FILTER (WHERE precipitation_sum_mm >= 1) END AS sdii_mm,
+             avg(temp_max_c - temp_min_c) AS dtr_c,
+             count(*) AS data_days
+      FROM x GROUP BY city, year),
+c AS (SELECT city, CAST(year(start_date) AS INTEGER) AS year, max(days) AS cwd_days FROM s GROUP BY 1, 2)
+SELECT y.*, coalesce(c.cwd_days, 0) AS cwd_days FROM y LEFT JOIN c USING (city, year)
+"""
