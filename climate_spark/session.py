@@ -18,10 +18,19 @@ REQUIRED_CONF = {
 }
 
 
+# Folder listing: a folder with more subfolders than the threshold is listed
+# by a Spark job, by default with one task per subfolder (up to 10,000). A
+# by-date folder has one subfolder per day, so that is thousands of tiny
+# tasks; the jobs cap the listing at the cluster's parallelism instead.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on and return the session."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    if spark.conf.get(LISTING_PARALLELISM, None) is None:
+        spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
     return spark
 
 
