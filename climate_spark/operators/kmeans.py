@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climate_spark.session import cut_lineage
+
 MAX_LLOYD_STEPS = 1_000
 
 
@@ -43,7 +45,7 @@ def cluster(points: DataFrame, key: str, cols: Sequence[str], k: int, seed: int
         return points.sparkSession.createDataFrame([], f"{key} string, cluster int, distance double")
     vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
     model = KMeans(k=min(k, n), seed=seed, maxIter=100, tol=1e-9, featuresCol="_features", predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec).select(key, *cols, F.col("cluster").cast("int").alias("cluster")).checkpoint(eager=True)
+    assigned = cut_lineage(model.transform(vec).select(key, *cols, F.col("cluster").cast("int").alias("cluster")))
     for _ in range(MAX_LLOYD_STEPS):
         centres = _centres(assigned, cols)
         moved = _assign(assigned.drop("cluster"), cols, centres).withColumnRenamed("cluster", "_new")
@@ -51,5 +53,5 @@ def cluster(points: DataFrame, key: str, cols: Sequence[str], k: int, seed: int
         if changed.isEmpty():
             final = _assign(assigned.drop("cluster"), cols, centres)
             return final.select(key, F.col("cluster").cast("int").alias("cluster"), F.sqrt("_d2").alias("distance"))
-        assigned = moved.select(key, *cols, F.col("_new").alias("cluster")).checkpoint(eager=True)
+        assigned = cut_lineage(moved.select(key, *cols, F.col("_new").alias("cluster")))
     raise RuntimeError("k-means did not settle")

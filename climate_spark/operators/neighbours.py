@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climate_spark.session import cut_lineage
+
 
 def _directions(n: int) -> tuple[list[float], list[float]]:
     """Unit vectors: the mean direction and the first yearly harmonic."""
@@ -40,8 +42,10 @@ def nearest(profiles: DataFrame, key: str, cols: Sequence[str], k: int = 5) -> D
     Each round's answers and the still-open keys are checkpointed to the
     session's checkpoint folder, so the lineage stays one round deep.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     u1, u2 = _directions(len(cols))
-    pts = profiles.select(key, *cols).withColumns({"_p1": _dot(cols, u1), "_p2": _dot(cols, u2)}).checkpoint(eager=True)
+    pts = cut_lineage(profiles.select(key, *cols).withColumns({"_p1": _dot(cols, u1), "_p2": _dot(cols, u2)}))
     stats = pts.agg(
         F.count(F.lit(1)).alias("n"),
         (F.max("_p1") - F.min("_p1")).alias("s1"),
@@ -56,10 +60,12 @@ def nearest(profiles: DataFrame, key: str, cols: Sequence[str], k: int = 5) -> D
     pending = pts.select(key)
     found = []
     while True:
-        rows, done = _round(pts, pending, key, cols, k, width, n)
-        rows = rows.checkpoint(eager=True)
+        # A finished key always has at least one answer row (it saw every
+        # other row, or at least k candidates), so the open keys are those
+        # without rows.
+        rows = cut_lineage(_round(pts, pending, key, cols, k, width, n))
         found.append(rows)
-        pending = pending.join(rows.select(key).distinct(), key, "left_anti").join(done, key, "left_anti").checkpoint(eager=True)
+        pending = cut_lineage(pending.join(rows.select(key).distinct(), key, "left_anti"))
         if pending.isEmpty():
             break
         width *= 2.0
@@ -74,7 +80,7 @@ def _cell(c: str, width: float) -> Column:
 
 
 def _round(pts: DataFrame, pending: DataFrame, key: str, cols, k: int, width: float, n: int):
-    """Candidates from the 3 x 3 surrounding cells; answers that are proven exact."""
+    """Candidates from the 3 x 3 surrounding cells; the answers proven exact."""
     right = pts.select(
         F.col(key).alias("neighbour"), *[F.col(c).alias(f"r_{c}") for c in cols],
         _cell("_p1", width).alias("c1"), _cell("_p2", width).alias("c2"),
@@ -96,5 +102,4 @@ def _round(pts: DataFrame, pending: DataFrame, key: str, cols, k: int, width: fl
     saw_all = F.col("_cands") >= F.lit(n - 1)
     proven = (F.col("_cands") >= F.lit(k)) & (F.col("_dk") <= F.lit(width))
     done = kth.where(saw_all | proven).select(key)
-    rows = top.join(done, key, "left_semi").select(key, F.col("rank").cast("int").alias("rank"), "neighbour", "distance")
-    return rows, done
+    return top.join(done, key, "left_semi").select(key, F.col("rank").cast("int").alias("rank"), "neighbour", "distance")

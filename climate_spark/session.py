@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: calendar logic in UTC, ANSI casts, adaptive
 # execution (runtime join strategy, partition coalescing, skew splitting).
@@ -55,6 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once:
+    the rows are cached while the checkpoint writes them, instead of being
+    computed a second time for the write. Iterative jobs call this once per
+    step so their plans stay one step deep."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
