@@ -134,24 +134,32 @@ def resolve_run_ranges(spark: SparkSession, tables: str) -> DataFrame:
 
 # ------------------------------------------------------------------ requests
 
-# Largest number of runs one request build accepts; each run fans out to
-# every usable location, so the run side is broadcast and must stay small.
-MAX_RUNS_PER_BUILD = 100_000
+# Largest run side that is broadcast to every location task. Beyond it the
+# product is spread over hash buckets of runs instead.
+MAX_BROADCAST_RUNS = 100_000
 
 
 def requests_for(runnable: DataFrame, locations: DataFrame) -> DataFrame:
     """One request per runnable run and usable location.
 
     Every run asks for every configured place, so the output is the product
-    of the two sides by definition. The run side is counted first and must
-    stay below :data:`MAX_RUNS_PER_BUILD`; it is then broadcast, and the
-    location side is streamed without a shuffle.
+    of the two sides by definition. The run side is counted first. Up to
+    :data:`MAX_BROADCAST_RUNS` runs it is broadcast and the location side is
+    streamed without a shuffle. A larger run side is hashed into buckets,
+    each location is copied once per bucket, and the two meet in an
+    equi-join on the bucket, so every task builds the product of one slice
+    of the runs with the places.
     """
     n_runs = runnable.count()
-    if n_runs > MAX_RUNS_PER_BUILD:
-        raise ValueError(f"{n_runs} runs in one build; split them into smaller builds")
+    if n_runs <= MAX_BROADCAST_RUNS:
+        pairs = locations.join(F.broadcast(runnable), how="cross")
+    else:
+        spark = runnable.sparkSession
+        fan = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_runs // MAX_BROADCAST_RUNS))
+        bucketed_runs = runnable.withColumn("_bucket", F.pmod(F.xxhash64("run_id"), F.lit(fan)))
+        copied_places = locations.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(fan - 1).cast("long"))))
+        pairs = copied_places.join(bucketed_runs, "_bucket").drop("_bucket")
     variables = ",".join(DAILY_VARIABLES)
-    pairs = locations.join(F.broadcast(runnable), how="cross")
     return pairs.select(
         "run_id", "location_id", "latitude", "longitude", "timezone", "start_date", "end_date",
         F.lit(variables).alias("daily_variables"),
