@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climate_spark.operators.indexing import contiguous_index
 from climate_spark.operators.latest import latest_per_key
 from climate_spark.plans.ingest import classify, clean_locations, resolve_ranges, usable_locations
 from climate_spark.schema import DAILY_VARIABLES, MEASURES, OBSERVATION_COLUMNS
@@ -156,8 +157,7 @@ def missed_fetches(runs: DataFrame, locations: DataFrame, observations: DataFram
         .join(landed, "run_id", "left_semi")
         .select("run_id", F.col("start_date").alias("date"))
     )
-    # The run list is one row per scheduled run; numbering it needs one ordered pass.
-    indexed = daily.withColumn("idx", F.row_number().over(Window.orderBy("run_id")) - 1)
+    indexed = contiguous_index(daily, "run_id")
     n_runs = F.lit(indexed.count())
     usable = usable_locations(locations).select("location_id")
     present = (

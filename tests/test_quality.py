@@ -48,3 +48,14 @@ def test_approx_active_cities_within_five_percent(spark, request, which):
         rows, n = want[r.date]
         assert r.rows == rows
         assert abs(r.approx_cities - n) <= -(-5 * n // 100)
+
+
+def test_contiguous_index_across_buckets(spark):
+    """Brute force: positions equal a sorted Python enumeration, odd ids included."""
+    from climate_spark.operators.indexing import contiguous_index
+
+    ids = [-7, 0, 3, 4, 5, 9, 10, 11, 2**40, 12, 13, 100, 101, 55, 56, 57, 58, 1, 2]
+    df = spark.createDataFrame([(i, f"r{i}") for i in ids], "run_id bigint, tag string").repartition(3)
+    for per_bucket in (None, 4, 1):
+        got = {r.run_id: r.idx for r in contiguous_index(df, "run_id", rows_per_bucket=per_bucket).collect()}
+        assert got == {v: k for k, v in enumerate(sorted(ids))}
