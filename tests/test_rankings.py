@@ -33,3 +33,17 @@ def test_refresh_reports_writes_three_reports(spark, sf_mid, scratch):
     assert got["climate_change_monthly_delta"] == len(duck(sf_mid, reports.CLIMATE_CHANGE_MONTHLY_DELTA_SQL))
     travel = read_csv_strings(spark, f"{scratch}/monthly_travel_summary")
     assert travel.columns[:2] == ["city", "month"]
+
+
+def test_report_part_files_hold_report_order(spark, sf_mid, scratch):
+    """Part files read in name order give the trend report sorted by city."""
+    import csv
+    import glob
+
+    rankings.refresh_reports(spark, sf_mid, out=scratch)
+    cities = []
+    for part in sorted(glob.glob(f"{scratch}/trend_by_city/part-*")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            cities += [row["city"] for row in csv.DictReader(fh)]
+    assert len(cities) == len(set(cities)) > 0
+    assert cities == sorted(cities)
