@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: calendar logic in UTC, ANSI casts, adaptive
@@ -25,8 +26,21 @@ REQUIRED_CONF = {
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def ship_code_with_tasks() -> None:
+    """Serialize this package's functions by value into the Python tasks.
+
+    Pandas UDFs and ``applyInPandas`` steps call helpers of this package.
+    Pickled by value, they reach Python workers that cannot import the
+    package, so jobs run without shipping it with ``--py-files`` first.
+    """
+    import climate_spark
+
+    cloudpickle.register_pickle_by_value(climate_spark)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on and return the session."""
+    ship_code_with_tasks()
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     if spark.conf.get(LISTING_PARALLELISM, None) is None:
