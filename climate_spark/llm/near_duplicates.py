@@ -24,8 +24,8 @@ COORDINATES = 64
 #: Coordinates that must agree. Two sets at the limit agree on 48 of 64 on
 #: average, and on fewer than 32 about once in 100,000 pairs.
 MATCHES = 32
-#: Members of a posting list that one task compares at once.
-BLOCK = 2_048
+#: Members of a group that are compared with as many others at once.
+BLOCK = 512
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -90,18 +90,30 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _compare(batches):
-    """Pairs of different components within a block of a posting list that
-    agree on enough coordinates. ``side`` 1 is compared with every row."""
-    for batch in batches:
-        rep, part, side = (batch[c].to_numpy(zero_copy_only=False) for c in ("rep", "component", "side"))
-        signs = np.array(batch["signature"].values.to_numpy()).reshape(-1, COORDINATES)
-        a, b = [], []
-        for i in np.flatnonzero(side == 1):
-            close = np.flatnonzero(((signs == signs[i]).sum(1) >= MATCHES) & (part != part[i]) & ((side == 0) | (rep > rep[i])))
-            a.append(np.full(len(close), rep[i]))
-            b.append(rep[close])
-        yield pa.RecordBatch.from_pydict({"a": pa.array(np.concatenate([np.empty(0, np.int64), *a]), pa.int64()), "b": pa.array(np.concatenate([np.empty(0, np.int64), *b]), pa.int64())})
+def _find_links(table: pa.Table) -> pa.Table:
+    """Links between similar sets of different components in one block.
+
+    Rows with ``asked`` are compared with the others, by counting for each the
+    shingles that it shares with every other row. A link joins its two
+    components, so that a block gives fewer links than it has rows."""
+    rep, part, asked = (table[c].to_numpy() for c in ("rep", "component", "asked"))
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].combine_chunks()]
+    sizes = np.array([len(x) for x in sets])
+    values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(numbers, kind="stable")]
+    ends = np.cumsum(np.bincount(numbers, minlength=len(values)))
+    first, last = np.concatenate([[0], ends[:-1]]), np.cumsum(sizes)
+    part, links = part.copy(), []
+    for i in np.flatnonzero(asked):
+        own = numbers[last[i] - sizes[i] : last[i]]
+        n = ends[own] - first[own]
+        holders = owners[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        both = np.bincount(holders, minlength=len(sets))
+        for j in np.flatnonzero((100 * both >= SIMILAR * (sizes + sizes[i] - both)) & (part != part[i])):
+            if part[j] != part[i]:
+                links.append((rep[i], rep[j]))
+                part[part == part[j]] = part[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -159,25 +171,25 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     stars = lists.join(lists.groupBy("post").agg(F.min("rep").alias("a")), "post").where("rep != a").select("a", F.col("rep").alias("b")).distinct()
     found = keep(_confirmed(stars.join(b, "b").join(a, "a").where(agree >= MATCHES).select("a", "b"), sets), "links")
 
-    # Then, in lists that still hold several components, every member outside
-    # the largest component with all members of other components.
-    components = connected_components(found)
-    placed = lists.join(components, F.col("rep") == F.col("node"), "left").select("post", "rep", F.coalesce("component", "rep").alias("component"))
-    sizes = placed.groupBy("post", "component").agg(F.count(F.lit(1)).alias("n"))
-    per_list = sizes.groupBy("post").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_lists = placed.join(per_list, "post").withColumn("minor", F.col("component") != F.col("largest.component"))
+    # Then the lists that still hold several components. Those that have members
+    # in common form a group, in which every member outside the largest
+    # component is compared with all others.
+    placed = lists.join(connected_components(found), F.col("rep") == F.col("node"), "left").select("post", "rep", F.coalesce("component", "rep").alias("component"))
+    still_open = placed.groupBy("post").agg(F.min("rep").alias("a"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = keep(placed.join(still_open.select("post", "a"), "post").select("a", "rep", "component").distinct(), "open-lists")
+    groups = connected_components(placed.select("a", F.col("rep").alias("b"))).withColumnsRenamed({"node": "rep", "component": "group"})
+    grouped = placed.select("rep", "component").distinct().join(groups, "rep")
+    parts = grouped.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own, every = F.pmod(F.xxhash64("rep"), blocks).cast("int"), F.sequence(F.lit(0), blocks - 1)
-    rows = open_lists.select("post", "rep", "component", "minor", own.alias("own"), every.alias("every"))
-    # Blocks are numbered by (minor members, all members).
-    asked = rows.where("minor").select("post", "rep", "component", F.lit(1).alias("side"), F.col("own").alias("x"), F.explode("every").alias("y"))
-    held = rows.select("post", "rep", "component", F.lit(0).alias("side"), F.explode("every").alias("x"), F.col("own").alias("y"))
-    pairs = (
-        asked.unionByName(held).join(signs, "rep").groupBy("post", "x", "y")
-        .applyInArrow(lambda table: pa.Table.from_batches(_compare(table.combine_chunks().to_batches()), pa.schema([("a", pa.int64()), ("b", pa.int64())])), "a long, b long")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rows = grouped.join(parts, "group").select(
+        "group", "rep", "component", (F.col("component") != F.col("largest.component")).alias("minor"),
+        F.pmod(F.xxhash64("rep"), blocks).cast("int").alias("own"), F.sequence(F.lit(0), blocks - 1).alias("every"),
     )
-    return found.unionByName(_confirmed(pairs, sets))
+    # Blocks are numbered by (members that ask, members asked about).
+    asking = rows.where("minor").select("group", "rep", "component", F.lit(True).alias("asked"), F.col("own").alias("x"), F.explode("every").alias("y"))
+    others = rows.select("group", "rep", "component", F.lit(False).alias("asked"), F.explode("every").alias("x"), F.col("own").alias("y"))
+    more = asking.unionByName(others).join(sets, "rep").groupBy("group", "x", "y").applyInArrow(_find_links, "a long, b long")
+    return found.unionByName(more)
 
 
 def near_duplicates(texts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
