@@ -133,6 +133,24 @@ def mix_sources(texts: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     return placed.drop("blocks"), parts
 
 
+def mixed_texts(documents: DataFrame, **options) -> DataFrame:
+    """The mix as documents, with the columns of ``documents``.
+
+    A document has a row for each time that the mix uses it, with the words
+    used that time, in order and with their white space. ``n_chars``, if there
+    is such a column, is counted anew. Rows that repeat a ``doc_id`` are one
+    document; a null counts as an id."""
+    columns = documents.columns
+    documents = documents.dropDuplicates(["doc_id"])
+    placed, parts = mix_sources(documents, **options)
+    used = parts.groupBy("source_no", "first_word", "repeat").agg(F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("__parts"))
+    used = placed.where("size > 0").join(used, ["source_no", "first_word"]).select(F.col("doc_id").alias("__id"), "__parts")
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    taken = F.flatten(F.transform("__parts", lambda p: F.slice("__words", (p["start"] + 1).cast("int"), p["n_words"].cast("int"))))
+    mixed = documents.join(used, F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn("__words", words).withColumn("text", F.array_join(taken, ""))
+    return (mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else mixed).select(*columns)
+
+
 @job
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""

@@ -115,7 +115,7 @@ def _examples(numbers: dict[str, int], groups):
     return run
 
 
-def _fit(examples, size: int, swap_penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def _fit(examples, size: int, swap_penalty: float, steps: int = 1_000) -> tuple[np.ndarray, float]:
     """Logistic regression by gradient steps with momentum, both labels weighing alike."""
     rows = [x for x in examples if x.toxic >= 0]
     swaps = [x for x in examples if x.toxic < 0]
