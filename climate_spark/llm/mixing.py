@@ -9,6 +9,7 @@ every block is used once before any is used twice.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -133,6 +134,14 @@ def mix_sources(texts: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     return placed.drop("blocks"), parts
 
 
+def _take_words(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+    out = []
+    for text, begin, size in zip(texts.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
+        words = re.findall(WORD + r"[\x20\x09-\x0D]*", text)
+        out.append(text if sum(size) == len(words) else "".join(w for a, n in zip(begin, size) for w in words[a : a + n]))
+    return pa.array(out, pa.string())
+
+
 def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents, with the columns of ``documents``.
 
@@ -145,9 +154,8 @@ def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     placed, parts = mix_sources(documents, **options)
     used = parts.groupBy("source_no", "first_word", "repeat").agg(F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("__parts"))
     used = placed.where("size > 0").join(used, ["source_no", "first_word"]).select(F.col("doc_id").alias("__id"), "__parts")
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    taken = F.flatten(F.transform("__parts", lambda p: F.slice("__words", (p["start"] + 1).cast("int"), p["n_words"].cast("int"))))
-    mixed = documents.join(used, F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn("__words", words).withColumn("text", F.array_join(taken, ""))
+    mixed = documents.join(used, F.col("doc_id").eqNullSafe(F.col("__id")))
+    mixed = mixed.withColumn("text", F.arrow_udf(_take_words, "string")("text", "__parts.start", "__parts.n_words"))
     return (mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else mixed).select(*columns)
 
 

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from climate_spark.llm.store import in_fold, keep, read_table
-from climate_spark.llm.toxicity import labelled_documents
+from climate_spark.llm.store import in_fold, keep, read_labels, read_table, sample_texts
 from climate_spark.llm.words import one_array, split_words, sums_per_text
 from climate_spark.session import job
 
@@ -62,13 +61,13 @@ def _bins(measures: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.stack([np.searchsorted(edges[j], measures[:, j], side="right") + j * width for j in range(len(edges))], axis=1)
 
 
-def train_quality(labelled: DataFrame, max_texts: int = 20_000, bins: int = 24) -> QualityModel:
-    """Train on columns ``doc_id``, ``text`` and ``quality`` (0 or 1), on at
-    most ``max_texts`` texts picked by a hash of their ids. Null labels are
-    left out; without labels of both kinds every text gets the same score."""
+def train_quality(texts: DataFrame, labels: DataFrame, max_texts: int = 20_000, bins: int = 24) -> QualityModel:
+    """Train on ``texts`` (``doc_id``, ``text``) with ``labels`` (``doc_id`` and
+    ``quality``, 0 or 1), on at most ``max_texts`` texts picked by a hash of
+    their ids. Without labels of both kinds every text gets the same score."""
     rows = (
-        labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-        .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+        sample_texts(texts, labels, max_texts)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .select(F.arrow_udf(_as_lists, T.ArrayType(T.DoubleType()))("text").alias("x"), "quality").collect()
     )
     x, y = np.array([r.x for r in rows]).reshape(len(rows), -1), np.array([r.quality for r in rows], float)
@@ -145,7 +144,8 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
     ``held_out`` documents had no part in the training; ``kept`` ones score
     ``KEEP_FROM`` or more."""
     held_out = in_fold("doc_id", 3, 1)
-    model = train_quality(labelled_documents(spark, tables, "quality").where(~held_out))
-    scored = read_table(spark, tables, "documents").select("doc_id", "source", "lang", held_out.alias("held_out"), text_quality(model).alias("text_score"))
+    documents = read_table(spark, tables, "documents")
+    model = train_quality(documents, read_labels(spark, tables, "quality").where(~held_out))
+    scored = documents.select("doc_id", "source", "lang", held_out.alias("held_out"), text_quality(model).alias("text_score"))
     scored = keep(scored, "text-quality")
     return add_site_record(scored, "source", "lang", "text_score", "score").select("doc_id", "held_out", "text_score", "score", (F.col("score") >= KEEP_FROM).alias("kept"))

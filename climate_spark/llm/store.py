@@ -27,3 +27,18 @@ def in_fold(doc_id, folds: int, fold: int):
     """Whether the id, hashed as text, falls into one of ``folds`` parts. A
     null id falls into none."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def sample_texts(texts: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """The texts of at most ``n`` rows of ``chosen``, picked by a hash of their
+    ``doc_id``, with the other columns of ``chosen``.
+
+    The ids are picked before any text is read, and only they are broadcast."""
+    present = chosen.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    return texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(ids), "doc_id")
+
+
+def read_labels(spark: SparkSession, tables: str, label: str) -> DataFrame:
+    """Every labelled id once, with the larger label if there are several."""
+    return read_table(spark, tables, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias(label))

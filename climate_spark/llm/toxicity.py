@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from climate_spark.llm.store import in_fold, read_table
+from climate_spark.llm.store import in_fold, read_labels, read_table, sample_texts
 from climate_spark.llm.words import Words, split_words
 from climate_spark.session import job
 
@@ -140,24 +140,21 @@ def _fit(examples, size: int, swap_penalty: float, steps: int = 1_000) -> tuple[
 
 
 def train_toxicity(
-    labelled: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
     max_texts: int = 20_000,
     max_features: int = 1_000,
     swap_penalty: float = 0.05,
     identity_terms=IDENTITY_TERMS,
 ) -> ToxicityModel:
-    """Train on columns ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+    """Train on ``texts`` (``doc_id``, ``text``) with ``labels`` (``doc_id`` and
+    ``toxic``, 0 or 1).
 
-    At most ``max_texts`` texts are used, picked by a hash of their ids. Rows
-    with a null label are left out. Without labels of both kinds the model
-    gives every text the same score.
+    At most ``max_texts`` texts are used, picked by a hash of their ids.
+    Without labels of both kinds the model gives every text the same score.
     """
-    sample = (
-        labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-        .where("toxic is not null")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-        .select("text", "toxic").repartition(labelled.sparkSession.sparkContext.defaultParallelism).persist()
-    )
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    sample = sample_texts(texts, labels, max_texts).select("text", "toxic").repartition(tasks).persist()
     toxic, other = (sample.where(F.col("toxic") == y).count() for y in (1, 0))
     counted = sample.mapInArrow(_count_features, "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other > 2").persist()
     # Log-likelihood ratio of each feature's presence against the label; chance
@@ -188,19 +185,13 @@ def toxicity(model: ToxicityModel, text: str = "text"):
     return F.arrow_udf(score, T.DoubleType())(F.col(text))
 
 
-def labelled_documents(spark: SparkSession, tables: str, label: str) -> DataFrame:
-    """Every labelled document once, with the larger label if there are several."""
-    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
-    return read_table(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 @job
 def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document; ``held_out`` ones had no part in the training."""
     held_out = in_fold("doc_id", 3, 1)
-    model = train_toxicity(labelled_documents(spark, tables, "toxic").where(~held_out))
+    documents = read_table(spark, tables, "documents")
+    model = train_toxicity(documents, read_labels(spark, tables, "toxic").where(~held_out))
     return (
-        read_table(spark, tables, "documents")
-        .select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
+        documents.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("score"))
         .withColumn("predicted", (F.col("score") >= REJECT_AT).cast("int"))
     )

@@ -12,26 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.llm import mixing, near_duplicates, pieces, quality, toxicity
-from climate_spark.llm.store import keep, read_table
+from climate_spark.llm.store import keep, read_labels, read_table
 from climate_spark.session import job
 
 
-def _labelled(spark: SparkSession, documents: DataFrame, tables: str, label: str) -> DataFrame:
-    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
-    return documents.select("doc_id", "text").join(labels, "doc_id")
-
-
 @job
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
-    model = toxicity.train_toxicity(_labelled(spark, docs, sf_dir, "toxic"))
+    model = toxicity.train_toxicity(docs, read_labels(spark, sf_dir, "toxic"))
     return docs.where(toxicity.toxicity(model) < toxicity.REJECT_AT)
 
 
 @job
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that they themselves and their site's record speak against."""
-    model = quality.train_quality(_labelled(spark, docs, sf_dir, "quality"))
+    model = quality.train_quality(docs, read_labels(spark, sf_dir, "quality"))
     scored = docs.withColumn("__text_score", quality.text_quality(model))
     return quality.add_site_record(scored, "source", "lang", "__text_score", "__score").where(F.col("__score") >= quality.KEEP_FROM).select(*docs.columns)
 
