@@ -76,7 +76,7 @@ def shuffled_index(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.n
 def _draws(targets: np.ndarray, slots: int, seed: int):
     """Slots of each source in each shard: the whole part of its share, and
     multinomial draws for the slots that the whole parts leave."""
-    share = targets / targets.sum()
+    share = targets / max(targets.sum(), 1e-9)
 
     def run(batches):
         for batch in batches:

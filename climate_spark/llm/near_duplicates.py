@@ -15,7 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from climate_spark.llm.store import keep, read_table
-from climate_spark.llm.words import hash_words, split_words
+from climate_spark.llm.words import hash_words, split_words, stretches
 from climate_spark.session import job
 
 SHINGLE = 5
@@ -65,7 +65,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches):
-    for batch in batches:
+    for batch in (b.slice(x, y - x) for b in batches for x, y in stretches(b["text"])):
         n, first, second, signatures = [], [], [], []
         for s in shingle_sets(batch["text"]):
             n.append(len(s))
@@ -76,7 +76,7 @@ def _sign(batches):
 
 
 def _sets(batches):
-    for batch in batches:
+    for batch in (b.slice(x, y - x) for b in batches for x, y in stretches(b["text"])):
         yield pa.RecordBatch.from_arrays([batch["rep"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], names=["rep", "shingles"])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climate_spark.llm.store import in_fold, keep, read_labels, read_table, sample_texts
-from climate_spark.llm.words import one_array, split_words, sums_per_text
+from climate_spark.llm.words import in_stretches, one_array, split_words, sums_per_text
 from climate_spark.session import job
 
 KEEP_FROM = 0.5
@@ -70,7 +70,7 @@ def train_quality(texts: DataFrame, labels: DataFrame, max_texts: int = 20_000,
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .select(F.arrow_udf(_as_lists, T.ArrayType(T.DoubleType()))("text").alias("x"), "quality").collect()
     )
-    x, y = np.array([r.x for r in rows]).reshape(len(rows), -1), np.array([r.quality for r in rows], float)
+    x, y = np.array([r.x for r in rows]).reshape(len(rows), len(KINDS) + 4), np.array([r.quality for r in rows], float)
     if not len(y) or y.min() == y.max():
         return QualityModel(np.zeros((len(KINDS) + 4, 1)), np.zeros(2 * (len(KINDS) + 4)), 8.0 if not len(y) or y.all() else -8.0)
     # Half of the edges part the good texts evenly, half the bad ones.
@@ -87,18 +87,18 @@ def train_quality(texts: DataFrame, labels: DataFrame, max_texts: int = 20_000,
 
 
 def _as_lists(texts: pa.Array) -> pa.Array:
-    rows = measure(texts)
+    rows = in_stretches(measure, texts)
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
 def text_quality(model: QualityModel, text: str = "text"):
     """Odds, as a probability, that a text is good by itself; a null text counts as empty."""
 
-    def score(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> np.ndarray:
         total = model.weights[_bins(measure(texts), model.edges)].sum(1) + model.bias
-        return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))), pa.float64())
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    return F.arrow_udf(score, T.DoubleType())(F.col(text))
+    return F.arrow_udf(lambda texts: pa.array(in_stretches(score, texts), pa.float64()), T.DoubleType())(F.col(text))
 
 
 def add_site_record(scored: DataFrame, host: str, path: str, own: str, into: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from climate_spark.llm.store import read_table
-from climate_spark.llm.words import split_words, sums_per_text
+from climate_spark.llm.words import in_stretches, split_words, sums_per_text
 from climate_spark.session import fresh_folder, job
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
@@ -111,7 +111,7 @@ def count_tokens(texts: DataFrame, tokenizer: str, cache: str, text: str = "text
         texts.select(digest.alias("content"), whole.alias("body")).dropDuplicates(["content"])
         .join(cached(), "content", "left_anti")
     )
-    number = F.arrow_udf(lambda x: pa.array(counter(x), pa.int64()), T.LongType())
+    number = F.arrow_udf(lambda x: pa.array(in_stretches(counter, x, 12_000_000), pa.int64()), T.LongType())
     misses.select(F.lit(version).alias("tokenizer"), "content", number("body").alias("n_tokens")).write.mode("append").parquet(cache)
     return keyed.join(cached().withColumnRenamed("content", "__content"), "__content", "left").withColumn("n_tokens", F.col("__n")).drop("__content", "__n")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climate_spark.llm.store import in_fold, read_labels, read_table, sample_texts
-from climate_spark.llm.words import Words, split_words
+from climate_spark.llm.words import Words, in_stretches, split_words, stretches
 from climate_spark.session import job
 
 REJECT_AT = 0.7
@@ -73,13 +73,13 @@ def _present(words: Words, pick) -> tuple[np.ndarray, np.ndarray]:
     n = counts[ids]
     first = (np.cumsum(counts) - counts)[ids]
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    pairs = np.unique(np.stack([np.repeat(text, n), flat[np.repeat(first, n) + within]]), axis=1) if n.sum() else np.empty((2, 0), np.int64)
-    return pairs[0], pairs[1]
+    size = max(int(flat.max(initial=0)) + 1, 1)
+    return np.divmod(np.unique(np.repeat(text, n) * size + flat[np.repeat(first, n) + within]), size)
 
 
 def _count_features(batches):
     """How many toxic and other texts hold each feature."""
-    for batch in batches:
+    for batch in (b.slice(x, y - x) for b in batches for x, y in stretches(b["text"])):
         words, toxic = split_words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False) > 0
         numbers: dict[str, int] = {}
         text, feature = _present(words, lambda w: [numbers.setdefault(f, len(numbers)) for f in _features(w)])
@@ -97,7 +97,7 @@ def _examples(numbers: dict[str, int], groups):
         return {numbers[f] for w in words for f in _features(w) if f in numbers}
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(x, y - x) for b in batches for x, y in stretches(b["text"])):
             words, toxic = split_words(batch["text"]), batch["toxic"].to_pylist()
             text, feature = _present(words, lambda w: [numbers[f] for f in _features(w) if f in numbers])
             ends = np.searchsorted(text, np.arange(len(toxic) + 1))
@@ -174,15 +174,15 @@ def train_toxicity(
 def toxicity(model: ToxicityModel, text: str = "text"):
     """The score, from 0 to 1, of a text column; a null text counts as empty."""
 
-    def score(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> np.ndarray:
         words = split_words(texts)
         weights = np.array([*model.weights.values(), 0.0])
         numbers = {f: i for i, f in enumerate(model.weights)}
         row, feature = _present(words, lambda w: [numbers[f] for f in _features(w) if f in numbers])
         total = np.bincount(row, weights[feature], minlength=len(words.offsets) - 1)
-        return pa.array(1 / (1 + np.exp(-np.clip(total + model.bias, -50, 50))), pa.float64())
+        return 1 / (1 + np.exp(-np.clip(total + model.bias, -50, 50)))
 
-    return F.arrow_udf(score, T.DoubleType())(F.col(text))
+    return F.arrow_udf(lambda texts: pa.array(in_stretches(score, texts), pa.float64()), T.DoubleType())(F.col(text))
 
 
 @job

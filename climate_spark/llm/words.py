@@ -29,6 +29,24 @@ def one_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.fill_null(column, "")
 
 
+def stretches(texts: pa.Array, size: int = 4_000_000):
+    """Where to cut a column into parts of about ``size`` bytes, one text at
+    least, as (start, end). Memory then follows the parts, not the batch."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start, done = 0, 0
+    while start < len(ends):
+        end = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield start, end
+        start, done = end, ends[end - 1]
+
+
+def in_stretches(function, texts: pa.Array, size: int = 4_000_000) -> np.ndarray:
+    """Apply ``function``, from texts to an array with a value for each, part by part."""
+    texts = one_array(texts)
+    parts = [function(texts.slice(a, b - a)) for a, b in stretches(texts, size)]
+    return np.concatenate(parts) if parts else function(texts)
+
+
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
     texts = one_array(texts)
     lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts) if lower else texts))
