@@ -66,7 +66,7 @@ def train_quality(texts: DataFrame, labels: DataFrame, max_texts: int = 20_000,
     ``quality``, 0 or 1), on at most ``max_texts`` texts picked by a hash of
     their ids. Without labels of both kinds every text gets the same score."""
     rows = (
-        sample_texts(texts, labels, max_texts)
+        sample_texts(texts, labels.select("doc_id", "quality"), max_texts)
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .select(F.arrow_udf(_as_lists, T.ArrayType(T.DoubleType()))("text").alias("x"), "quality").collect()
     )

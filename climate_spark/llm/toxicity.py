@@ -129,12 +129,13 @@ def _fit(examples, size: int, swap_penalty: float, steps: int = 1_000) -> tuple[
         return np.zeros(size), -8.0 if not y.any() else 8.0
     each = np.where(y > 0, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())).astype(np.float32)
     w, b, vw, vb = np.zeros(size, np.float32), 0.0, np.zeros(size, np.float32), 0.0
+    pace = 1 / (1 + swap_penalty * float((d * d).sum(1).max(initial=0)))  # a steep penalty needs small steps
     for _ in range(steps):
         error = (1 / (1 + np.exp(-(x @ w + b))) - y) * each
         gw = x.T @ error + 2e-4 * w
         if len(d):  # a swap of names must not move the score
             gw += swap_penalty * d.T @ (d @ w) / len(d)
-        vw, vb = 0.9 * vw - gw, 0.9 * vb - error.sum()
+        vw, vb = 0.9 * vw - pace * gw, 0.9 * vb - pace * error.sum()
         w, b = w + vw, b + vb
     return w, float(b)
 
@@ -154,7 +155,7 @@ def train_toxicity(
     Without labels of both kinds the model gives every text the same score.
     """
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    sample = sample_texts(texts, labels, max_texts).select("text", "toxic").repartition(tasks).persist()
+    sample = sample_texts(texts, labels.select("doc_id", "toxic"), max_texts).select("text", "toxic").repartition(tasks).persist()
     toxic, other = (sample.where(F.col("toxic") == y).count() for y in (1, 0))
     counted = sample.mapInArrow(_count_features, "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other > 2").persist()
     # Log-likelihood ratio of each feature's presence against the label; chance
