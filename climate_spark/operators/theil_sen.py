@@ -26,6 +26,7 @@ def per_decade_group(pdf: pd.DataFrame) -> pd.DataFrame:
     The series is at most one value per calendar year, so the pairwise
     slopes of a group stay few (under 1,000 for a 40-year record).
     """
+    city = pdf["city"].iloc[0]
     pdf = pdf.dropna(subset=["value"]).sort_values("year")
     n = len(pdf)
     trend = None
@@ -33,4 +34,4 @@ def per_decade_group(pdf: pd.DataFrame) -> pd.DataFrame:
         s = median_pair_slope(pdf["year"].to_numpy(dtype=float), pdf["value"].to_numpy(dtype=float))
         scale = 10.0**DIGITS
         trend = float(np.rint(s * 10.0 * scale) / scale + 0.0)
-    return pd.DataFrame({"city": [pdf["city"].iloc[0]] if n else [], "years_used": [n] if n else [], "theil_sen_c_per_decade": [trend] if n else []})
+    return pd.DataFrame({"city": [city], "years_used": [n], "theil_sen_c_per_decade": [trend]})

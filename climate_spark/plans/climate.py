@@ -53,10 +53,10 @@ def frost_days_per_year(spark: SparkSession, tables: str) -> DataFrame:
 
 def precip_trend(daily: DataFrame) -> DataFrame:
     totals = daily.groupBy("city", "year").agg(
-        F.sum("precipitation_sum_mm").alias("total"), F.count("precipitation_sum_mm").alias("n")
-    ).where(F.col("n") > 0)
+        F.sum("precipitation_sum_mm").alias("total")
+    )
     return totals.groupBy("city").agg(
-        F.count(F.lit(1)).alias("years_used"),
+        F.count("total").alias("years_used"),
         slope_per_decade("total", "year").alias("precip_trend_mm_per_decade"),
     )
 

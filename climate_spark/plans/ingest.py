@@ -208,8 +208,11 @@ def classify(payloads: DataFrame) -> DataFrame:
     ``ragged`` (an array member of another length than ``time``), else
     ``ok``. The body is parsed once, into a variant.
     """
+    # As the only item of an array, an object can't have other text after it.
     parsed = payloads.withColumns({
-        "_v": F.try_parse_json("body"),
+        "_items": F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))),
+    }).withColumns({
+        "_v": F.when(_variant_len(F.col("_items")) == 1, F.try_variant_get("_items", "$[0]", "variant")),
     }).withColumns({
         "_is_obj": F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")),
         "_daily": F.try_variant_get("_v", "$.daily", "map<string,variant>"),
@@ -231,7 +234,7 @@ def classify(payloads: DataFrame) -> DataFrame:
         parsed.withColumn("outcome", outcome)
         .withColumn("n_days", F.when(F.col("outcome") == "ok", F.col("_n")).cast("int"))
         .withColumn("received", received)
-        .drop("_v", "_is_obj", "_daily", "_n")
+        .drop("_items", "_v", "_is_obj", "_daily", "_n")
     )
 
 

@@ -24,9 +24,12 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``<tables>/<name>.parquet`` with the schema the table has now."""
-    schema = spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet").schema
-    return stream_files(spark, tables, schema, pattern=f"{name}.parquet", max_files_per_batch=max_files_per_batch)
+    """Stream ``<tables>/<name>.parquet``, a file or a folder of part files,
+    with the schema the table has now."""
+    path = f"{tables.rstrip('/')}/{name}.parque"
+    schema = spark.read.parquet(f"{path}t").schema
+    # A stream takes a single file only as the match of a pattern.
+    return stream_files(spark, f"{path}[t]", schema, max_files_per_batch=max_files_per_batch)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
