@@ -116,6 +116,14 @@ def _find_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def _all_direct(links: DataFrame) -> bool:
+    """Whether every node of ``links`` (``a`` > ``b``) either has one link down
+    or only links up, so that each component is a star around its smallest node."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where("down > 1 or (down = 1 and up = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (``a``, ``b``) reaches, as
     ``node`` and ``component``.
@@ -125,19 +133,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     straight to a component's smallest node. The number of rounds grows with
     the logarithm of the component's size."""
     now = keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    state = None
-    while True:
+    while not _all_direct(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        joined = large.join(low, "a")
-        small = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(low.select("a", F.col("low").alias("b"))).where("a != b").distinct()
-        now = keep(small, "links")
-        after = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if after == state:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = after
+        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(low.select("a", F.col("low").alias("b")))
+        now = keep(small.where("a != b").distinct(), "links")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:

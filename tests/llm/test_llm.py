@@ -81,6 +81,14 @@ def test_links_outside_the_largest_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_components_of_paths_rings_and_stars(spark):
+    path = [(i, i + 1) for i in range(100, 140)]
+    ring = [(i, (i - 199) % 9 + 200) for i in range(200, 209)]
+    edges = [*path, *ring, (9, 3), (3, 7), (3, 3), (9, 3)]
+    got = {r.node: r.component for r in near_duplicates.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {i: 100 for i in range(100, 141)} | {i: 200 for i in range(200, 209)} | {3: 3, 7: 3, 9: 3}
+
+
 def test_token_counts_equal_the_library(spark, tables, odd_texts, tmp_path):
     from tokenizers import Tokenizer
 
