@@ -25,14 +25,11 @@ def contiguous_index(df: DataFrame, order: str, name: str = "idx", rows_per_buck
     """
     per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     n = df.count()
-    buckets = max(1, -(-n // per_bucket))
-    if buckets == 1:
-        tagged = df.withColumn("_bucket", F.lit(0.0))
-    else:
-        cuts = sorted(set(df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001 / buckets)))
-        splits = [float("-inf"), *cuts, float("inf")]
-        keyed = df.withColumn("_key", F.col(order).cast("double"))
-        tagged = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(keyed).drop("_key")
+    buckets = max(2, -(-n // per_bucket))
+    cuts = sorted(set(df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001 / buckets))) or [0.0]
+    splits = [float("-inf"), *cuts, float("inf")]
+    keyed = df.withColumn("_key", F.col(order).cast("double"))
+    tagged = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(keyed).drop("_key")
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -3,8 +3,8 @@
 Spark ML's ``KMeans`` stops on a tolerance, so its final centres need not be
 the means of their members. A few Lloyd steps in DataFrame operations
 (assign each point to its nearest centre, move each centre to its members'
-mean) continue until no point changes cluster; then every point is nearest
-to its own centre and each centre is its members' mean. Centres are k small
+mean) continue until no other centre is nearer to a point than its own; each
+centre then is its members' mean. Centres are k small
 vectors, collected to the driver between steps.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from climate_spark.session import cut_lineage
 
-MAX_LLOYD_STEPS = 1_000
+#: How much nearer, in squared distance, another centre must be for a point to move.
+TOLERANCE = 1e-9
 
 
 def _sq_dist(cols: Sequence[str], centre: Sequence[float]) -> Column:
@@ -31,11 +32,12 @@ def _centres(assigned: DataFrame, cols: Sequence[str]) -> dict[int, list[float]]
     return {r.cluster: [r[c] for c in cols] for r in rows}
 
 
-def _assign(points: DataFrame, cols: Sequence[str], centres: dict[int, list[float]]) -> DataFrame:
-    ids = sorted(centres)
-    dists = F.array(*[F.struct(_sq_dist(cols, centres[i]).alias("d"), F.lit(i).alias("cluster")) for i in ids])
-    best = F.array_min(dists)
-    return points.withColumn("_best", best).withColumns({"cluster": F.col("_best.cluster"), "_d2": F.col("_best.d")}).drop("_best")
+def _measure(points: DataFrame, cols: Sequence[str], centres: dict[int, list[float]]) -> DataFrame:
+    """Add each point's squared distance to its own centre, ``_own``, and its
+    nearest centre with the distance to it, ``_best``."""
+    dists = {i: _sq_dist(cols, c) for i, c in sorted(centres.items())}
+    own = F.coalesce(*[F.when(F.col("cluster") == i, d) for i, d in dists.items()])
+    return points.withColumns({"_own": own, "_best": F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(i).alias("cluster")) for i, d in dists.items()]))})
 
 
 def cluster(points: DataFrame, key: str, cols: Sequence[str], k: int, seed: int = 7) -> DataFrame:
@@ -46,12 +48,11 @@ def cluster(points: DataFrame, key: str, cols: Sequence[str], k: int, seed: int
     vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
     model = KMeans(k=min(k, n), seed=seed, maxIter=100, tol=1e-9, featuresCol="_features", predictionCol="cluster").fit(vec)
     assigned = cut_lineage(model.transform(vec).select(key, *cols, F.col("cluster").cast("int").alias("cluster")))
-    for _ in range(MAX_LLOYD_STEPS):
-        centres = _centres(assigned, cols)
-        moved = _assign(assigned.drop("cluster"), cols, centres).withColumnRenamed("cluster", "_new")
-        changed = moved.join(assigned.select(key, "cluster"), key).where(F.col("_new") != F.col("cluster"))
-        if changed.isEmpty():
-            final = _assign(assigned.drop("cluster"), cols, centres)
-            return final.select(key, F.col("cluster").cast("int").alias("cluster"), F.sqrt("_d2").alias("distance"))
-        assigned = cut_lineage(moved.select(key, *cols, F.col("_new").alias("cluster")))
-    raise RuntimeError("k-means did not settle")
+    # Every step with a move lowers the summed distances by more than the
+    # tolerance, so the steps come to an end.
+    nearer = F.col("_best.d") < F.col("_own") - TOLERANCE
+    while True:
+        measured = _measure(assigned, cols, _centres(assigned, cols))
+        if measured.where(nearer).isEmpty():
+            return measured.select(key, "cluster", F.sqrt("_own").alias("distance"))
+        assigned = cut_lineage(measured.select(key, *cols, F.when(nearer, F.col("_best.cluster")).otherwise(F.col("cluster")).alias("cluster")))

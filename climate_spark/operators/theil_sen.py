@@ -2,36 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def median_pair_slope(x: np.ndarray, y: np.ndarray) -> float | None:
-    """Median of (y_j - y_i) / (x_j - x_i) over all pairs i < j; None below 2 points."""
-    if len(x) < 2:
-        return None
-    i, j = np.triu_indices(len(x), k=1)
-    return float(np.median((y[j] - y[i]) / (x[j] - x[i])))
 
+def over_year_pairs(series: Column, value: Callable[[Column, Column], Column]) -> Column:
+    """``value(earlier, later)`` for every two points of ``series``, an array of
+    structs with ``year`` and ``value`` and one point a year at most."""
+    return F.flatten(F.transform(series, lambda a: F.transform(F.filter(series, lambda b: b["year"] > a["year"]), lambda b: value(a, b))))
 
-MIN_POINTS = 3
-DIGITS = 3
 
-
-def per_decade_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One output row for one series (e.g. a city's annual means): the
-    Theil-Sen slope times 10, rounded half to even to 3 decimals, NULL below
-    3 points.
-
-    The series is at most one value per calendar year, so the pairwise
-    slopes of a group stay few (under 1,000 for a 40-year record).
-    """
-    city = pdf["city"].iloc[0]
-    pdf = pdf.dropna(subset=["value"]).sort_values("year")
-    n = len(pdf)
-    trend = None
-    if n >= MIN_POINTS:
-        s = median_pair_slope(pdf["year"].to_numpy(dtype=float), pdf["value"].to_numpy(dtype=float))
-        scale = 10.0**DIGITS
-        trend = float(np.rint(s * 10.0 * scale) / scale + 0.0)
-    return pd.DataFrame({"city": [city], "years_used": [n], "theil_sen_c_per_decade": [trend]})
+def median_pair_slope(series: Column) -> Column:
+    """Median of the slopes between every two points; NULL below two points."""
+    slopes = F.array_sort(over_year_pairs(series, lambda a, b: (b["value"] - a["value"]) / (b["year"] - a["year"])))
+    n = F.size(slopes)
+    middle = lambda i: F.get(slopes, F.floor(i / 2).cast("int"))
+    return (middle(n - 1) + middle(n)) / 2

@@ -67,6 +67,36 @@ def annual_precip_trend(spark: SparkSession, tables: str) -> DataFrame:
     return precip_trend(daily_rows(read_master(spark, tables)))
 
 
+# ----------------------------------------------------------- per calendar day
+
+NORMAL_DAYS = 15  # calendar days on either side that a day's normal includes
+NORMALS = {"temp_mean_c": "normal_mean_c", "temp_max_c": "normal_max_c", "temp_min_c": "normal_min_c", "precipitation_sum_mm": "normal_precip_mm"}
+
+
+def climate_normals(daily: DataFrame) -> DataFrame:
+    """Mean weather of each city around each of a leap year's 366 days.
+
+    The calendar is a circle, so early January includes late December. Rows
+    are first summed per city and calendar day, whatever the number of years,
+    and only these sums are handed on to the days around them.
+    """
+    place = F.dayofyear(F.make_date(F.lit(2000), F.month("date"), F.dayofmonth("date"))) - 1
+    sums = [f(m).alias(f"{p}_{m}") for m in NORMALS for p, f in (("s", F.sum), ("n", F.count))]
+    per_day = daily.groupBy("city", place.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+    around = F.explode(F.sequence(F.lit(-NORMAL_DAYS), F.lit(NORMAL_DAYS)))
+    spread = per_day.withColumn("_step", around).withColumn("_day", F.pmod(F.col("_day") + F.col("_step"), F.lit(366)))
+    means = [F.when(F.sum(f"n_{m}") > 0, F.sum(f"s_{m}") / F.sum(f"n_{m}")).alias(name) for m, name in NORMALS.items()]
+    date = F.date_add(F.lit("2000-01-01").cast("date"), F.col("_day"))
+    normals = spread.groupBy("city", "_day").agg(F.sum("_rows").alias("days_used"), *means)
+    return normals.select("city", F.month(date).alias("month"), F.dayofmonth(date).alias("day"), "days_used", *NORMALS.values())
+
+
+@job
+def daily_climate_normals(spark: SparkSession, tables: str) -> DataFrame:
+    """What weather to expect in each city on each day of the year."""
+    return climate_normals(daily_rows(read_master(spark, tables)))
+
+
 # ----------------------------------------------------------- per month
 
 BASE_TEMP_C = 18.0
@@ -614,3 +644,11 @@ y AS (SELECT city, year,
 c AS (SELECT city, CAST(year(start_date) AS INTEGER) AS year, max(days) AS cwd_days FROM s GROUP BY 1, 2)
 SELECT y.*, coalesce(c.cwd_days, 0) AS cwd_days FROM y LEFT JOIN c USING (city, year)
 """
+
+DAILY_CLIMATE_NORMALS_SQL = _M + """
+, d AS (SELECT *, unnest(range(-15, 16)) AS step FROM m),
+k AS (SELECT *, DATE '2000-01-01' + CAST((dayofyear(make_date(2000, month, day(date))) - 1 + step + 366) % 366 AS INTEGER) AS near FROM d)
+SELECT city, CAST(month(near) AS INTEGER) AS month, CAST(day(near) AS INTEGER) AS day, count(*) AS days_used, avg(temp_mean_c) AS normal_mean_c,
+       avg(temp_max_c) AS normal_max_c, avg(temp_min_c) AS normal_min_c, avg(precipitation_sum_mm) AS normal_precip_mm
+FROM k GROUP BY city, near
+"""

@@ -31,6 +31,7 @@ from climate_spark.schema import DAILY_VARIABLES, DEFAULT_SOURCE, MASTER_COLUMNS
 from climate_spark.session import fresh_folder, job
 from climate_spark.sources import daily_folder
 from climate_spark.sources.archive import ArchiveClient, fetch_requests
+from climate_spark.sources.csv_text import read_csv_strings
 from climate_spark.sources.master_store import MasterStore
 from climate_spark.sources.tables import read_table
 
@@ -80,6 +81,21 @@ def usable_locations(raw: DataFrame) -> DataFrame:
     return clean_locations(raw).where(F.col("problem").isNull())
 
 
+def read_location_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The place list that users keep as a CSV file with columns ``city``,
+    ``country``, ``latitude``, ``longitude`` and ``timezone``, in any order.
+
+    ``location_id`` is the record's position in the file, from 1. A file whose
+    records may span lines is read by one task, which keeps them in order.
+    Empty fields are empty text. The result serves wherever a location table
+    does."""
+    text = read_csv_strings(spark, path)
+    names = {c.removeprefix("\ufeff").strip(): c for c in text.columns}
+    wanted = [c for c in REQUIRED_LOCATION_COLUMNS if c in names and c != "location_id"]
+    numbered = text.select((F.monotonically_increasing_id() + 1).alias("location_id"), *[F.coalesce(F.col(f"`{names[c]}`"), F.lit("")).alias(c) for c in wanted])
+    return validate_locations(numbered)
+
+
 @job
 def load_locations(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned location list with its problem flags."""
@@ -134,31 +150,15 @@ def resolve_run_ranges(spark: SparkSession, tables: str) -> DataFrame:
 
 # ------------------------------------------------------------------ requests
 
-# Largest run side that is broadcast to every location task. Beyond it the
-# product is spread over hash buckets of runs instead.
-MAX_BROADCAST_RUNS = 100_000
-
 
 def requests_for(runnable: DataFrame, locations: DataFrame) -> DataFrame:
     """One request per runnable run and usable location.
 
-    Every run asks for every configured place, so the output is the product
-    of the two sides by definition. The run side is counted first. Up to
-    :data:`MAX_BROADCAST_RUNS` runs it is broadcast and the location side is
-    streamed without a shuffle. A larger run side is hashed into buckets,
-    each location is copied once per bucket, and the two meet in an
-    equi-join on the bucket, so every task builds the product of one slice
-    of the runs with the places.
+    Every run asks for every configured place, so the output is the product of
+    the two sides by definition. Spark broadcasts a side that is below its
+    broadcast threshold and otherwise pairs up partitions of both.
     """
-    n_runs = runnable.count()
-    if n_runs <= MAX_BROADCAST_RUNS:
-        pairs = locations.join(F.broadcast(runnable), how="cross")
-    else:
-        spark = runnable.sparkSession
-        fan = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_runs // MAX_BROADCAST_RUNS))
-        bucketed_runs = runnable.withColumn("_bucket", F.pmod(F.xxhash64("run_id"), F.lit(fan)))
-        copied_places = locations.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(fan - 1).cast("long"))))
-        pairs = copied_places.join(bucketed_runs, "_bucket").drop("_bucket")
+    pairs = locations.crossJoin(runnable)
     variables = ",".join(DAILY_VARIABLES)
     return pairs.select(
         "run_id", "location_id", "latitude", "longitude", "timezone", "start_date", "end_date",

@@ -24,6 +24,7 @@ CASES = [
     (climate.growing_season_length, climate.GROWING_SEASON_LENGTH_SQL, ["city", "year"]),
     (climate.gap_fill_temperature, climate.GAP_FILL_TEMPERATURE_SQL, ["city", "date"]),
     (climate.hottest_days_top_k, climate.HOTTEST_DAYS_TOP_K_SQL, ["city", "rank"]),
+    (climate.daily_climate_normals, climate.DAILY_CLIMATE_NORMALS_SQL, ["city", "month", "day"]),
     (climate.climate_extremes_by_year, climate.CLIMATE_EXTREMES_BY_YEAR_SQL, ["city", "year"]),
 ]
 

@@ -49,9 +49,9 @@ def test_report_part_files_hold_report_order(spark, sf_mid, scratch):
     assert cities == sorted(cities)
 
 
-def test_pandas_steps_run_where_workers_cannot_import_the_package(tmp_path):
+def test_arrow_steps_run_where_workers_cannot_import_the_package(tmp_path):
     """A fresh session started outside the repository, without the package on
-    the workers' path, still runs the robust trend's pandas step."""
+    the workers' path, still runs the trend test's Arrow step."""
     import os
     import subprocess
     import sys
@@ -65,9 +65,28 @@ def test_pandas_steps_run_where_workers_cannot_import_the_package(tmp_path):
         "from climate_spark.plans import rankings\n"
         "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
         ".config('spark.sql.shuffle.partitions', '2').config('spark.checkpoint.dir', %r).getOrCreate()\n"
-        "print('rows', rankings.theil_sen_trend(s, %r).count())\n"
+        "print('rows', len(rankings.trend_significance(s, %r).collect()))\n"
     ) % (repo, str(tmp_path / "ck"), f"{data_root()}/sf0.001")
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert int(done.stdout.split("rows")[-1]) > 0
+
+
+@pytest.mark.parametrize("values,s,z,verdict", [
+    ([1.0, 2.0, 3.0, 4.0, 5.0, 6.0], 15, 14 / (6 * 5 * 17 / 18) ** 0.5, "warming"),
+    ([6.0, 5.0, 4.0, 3.0, 2.0, 1.0], -15, -14 / (6 * 5 * 17 / 18) ** 0.5, "cooling"),
+    ([1.0, 1.0, 2.0, 1.0], 1, 0.0, "unclear"),
+    ([3.0, 3.0, 3.0], 0, 0.0, "unclear"),
+    ([1.0, 2.0, None], None, None, None),
+    ([None], None, None, None),
+])
+def test_trend_against_chance(spark, values, s, z, verdict):
+    import math
+
+    rows = [("A", 2000 + i, v, int(v is not None)) for i, v in enumerate(values)]
+    partials = spark.createDataFrame(rows, "city string, year int, s_mean double, n_mean long")
+    got = rankings.trend_verdicts(partials).collect()[0]
+    chance = None if z is None else math.erfc(abs(z) / 2**0.5)
+    assert (got.years_used, got.s, got.verdict) == (sum(v is not None for v in values), s, verdict)
+    assert (got.z, got.p_value) == (pytest.approx(z), pytest.approx(chance))
