@@ -239,9 +239,13 @@ def classify(payloads: DataFrame) -> DataFrame:
 
 
 @job
-def decode_payloads(spark: SparkSession, tables: str) -> DataFrame:
-    """Outcome and day count of every stored response."""
-    return classify(read_table(spark, tables, "payloads")).select("payload_id", "outcome", "n_days")
+def decode_payloads(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Outcome and day count of every stored response. Those that can't be used
+    are also written to the new folder ``quarantine``, whole and with the reason."""
+    classified = classify(read_table(spark, tables, "payloads"))
+    unusable = classified.where(F.col("outcome") != "ok").drop("n_days", "received")
+    unusable.write.parquet(quarantine or fresh_folder(spark, "quarantine"))
+    return classified.select("payload_id", "outcome", "n_days")
 
 
 def outcomes_of_fetches(classified: DataFrame) -> DataFrame:
@@ -418,8 +422,9 @@ def ingest_run(spark: SparkSession, tables: str, out: str | None = None) -> Data
     """The whole ingest over stored responses; returns the merged master.
 
     Outputs go below ``out`` (a fresh folder under the session's shared
-    checkpoint root when not given): ``master``, ``daily``, ``quarantine``
-    and ``staging``.
+    checkpoint root when not given): ``master``, ``daily``, ``quarantine``,
+    ``staging`` and ``counts``, to which each call adds its numbers of fetched
+    and of master rows.
     """
     out = out or fresh_folder(spark, "ingest")
     result = run_ingest(
@@ -432,6 +437,8 @@ def ingest_run(spark: SparkSession, tables: str, out: str | None = None) -> Data
         staging_path=f"{out}/staging",
         initial_master=read_table(spark, tables, "weather_master"),
     )
+    counts = spark.createDataFrame([(result.fetched_rows, result.master_rows)], "fetched_rows long, master_rows long")
+    counts.write.mode("append").json(f"{out}/counts")
     return result.master.select(*MASTER_COLUMNS)
 
 

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from climate_spark.operators.merge import merge_latest
+from climate_spark.plans import ingest, reports
 from climate_spark.plans.climate import precip_trend
 from climate_spark.plans.ingest import classify
 from climate_spark.plans.rankings import robust_trends
 from climate_spark.schema import MASTER_SCHEMA
-from climate_spark.sources.csv_text import read_master_csv, write_master_csv
+from climate_spark.sources.csv_text import cast_by_name, read_csv_strings, read_master_csv, write_master_csv
 from climate_spark.sources.master_store import MasterStore
 from climate_spark.streaming.source import run_until_caught_up, stream_table
 
@@ -65,3 +66,26 @@ def test_cities_without_usable_years_keep_a_row(spark):
     from climate_spark.operators.climatology import monthly_partials
 
     assert [tuple(r) for r in robust_trends(monthly_partials(daily)).collect()] == [("A", 0, None)]
+
+
+def test_reports_are_written_with_their_values(spark, sf_small, scratch):
+    jobs = [reports.monthly_travel_summary, reports.trend_by_city, reports.climate_change_monthly_delta]
+    for job in [*jobs, *jobs]:  # the second time replaces the first report
+        report = job(spark, sf_small, out=f"{scratch}/{job.__name__}")
+        stored = cast_by_name(read_csv_strings(spark, f"{scratch}/{job.__name__}"), report.schema)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, report.collect()))
+
+
+def test_empty_report_keeps_its_header(spark, sf_small, scratch):
+    none = reports.period_delta(spark.read.parquet(f"{sf_small}/weather_master.parquet").where("false"))
+    reports.written(none, f"{scratch}/delta")
+    assert read_csv_strings(spark, f"{scratch}/delta").columns == none.columns
+
+
+def test_refreshed_master_and_unusable_responses_are_written(spark, sf_small, scratch):
+    summary = reports.travel_summary_after_upsert(spark, sf_small, out=scratch)
+    assert spark.read.parquet(f"{scratch}/master").count() == reports.merged_master(spark, sf_small).count()
+    assert read_csv_strings(spark, f"{scratch}/report").count() == summary.count() > 0
+    decoded = ingest.decode_payloads(spark, sf_small, quarantine=f"{scratch}/bad")
+    kept = {(r.payload_id, r.outcome) for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    assert kept == {(r.payload_id, r.outcome) for r in decoded.collect() if r.outcome != "ok"}
