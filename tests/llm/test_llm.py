@@ -127,6 +127,22 @@ def test_language_model_beats_frequencies_on_held_out_text(spark):
     assert rows[0] > rows[1]
 
 
+def test_attention_learns_from_every_learning_text(spark, monkeypatch):
+    """Made-up texts, each of one word of its own. Only one text is sampled."""
+    used, score = [], language_model._score
+    monkeypatch.setattr(language_model, "_score", lambda ranks, model, *more: used.append(model) or score(ranks, model, *more))
+    words = ["house", "water", "people", "because", "through"]
+    ranks = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    texts = spark.createDataFrame([(i, f"{w} " * 100, w != "through") for i, w in enumerate(words)], "doc_id long, text string, learn boolean")
+    assert language_model.score_texts(texts, ranks, sample=1).count() == len(words)
+    speller = language_model.Speller(language_model.read_ranks(ranks))
+    untouched = np.random.default_rng(0).normal(0, 0.3, used[0].query.shape).astype(np.float32)
+    moved = set(np.flatnonzero((used[0].query != untouched).any(1)))
+    own = [set(speller.encoding.encode_ordinary(f" {w}")) for w in words]
+    assert all(tokens <= moved for tokens in own[:-1])
+    assert not (own[-1] - set().union(*own[:-1])) & moved
+
+
 def test_edited_texts(spark, tables, odd_texts):
     order = [t or "" for _, t in reversed(odd_texts)]
     found = sorted(fingerprints.fingerprint_documents(spark, tables).collect(), reverse=True)
