@@ -134,19 +134,26 @@ def mix_sources(texts: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     return placed.drop("blocks"), parts
 
 
-def _take_words(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+def _take_runs(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The stretches of each text that its parts cover; parts that adjoin are one."""
     out = []
     for text, begin, size in zip(texts.to_pylist(), starts.to_pylist(), lengths.to_pylist()):
-        words = re.findall(WORD + r"[\x20\x09-\x0D]*", text)
-        out.append(text if sum(size) == len(words) else "".join(w for a, n in zip(begin, size) for w in words[a : a + n]))
-    return pa.array(out, pa.string())
+        cuts = [0, *(m.end() for m in re.finditer(WORD + r"[\x20\x09-\x0D]*", text))]
+        runs = []
+        for a, n in zip(begin, size):
+            if runs and runs[-1][1] == a:
+                runs[-1][1] = a + n
+            else:
+                runs.append([a, a + n])
+        out.append([text[cuts[a] : cuts[b]] for a, b in runs])
+    return pa.array(out, pa.list_(pa.string()))
 
 
 def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents, with the columns of ``documents``.
 
-    A document has a row for each time that the mix uses it, with the words
-    used that time, in order and with their white space. ``n_chars``, if there
+    Each time that the mix uses a document, every stretch used is a row of its
+    own, with its white space, so that no text has holes. ``n_chars``, if there
     is such a column, is counted anew. Rows that repeat a ``doc_id`` are one
     document; a null counts as an id."""
     columns = documents.columns
@@ -155,7 +162,7 @@ def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     used = parts.groupBy("source_no", "first_word", "repeat").agg(F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("__parts"))
     used = placed.where("size > 0").join(used, ["source_no", "first_word"]).select(F.col("doc_id").alias("__id"), "__parts")
     mixed = documents.join(used, F.col("doc_id").eqNullSafe(F.col("__id")))
-    mixed = mixed.withColumn("text", F.arrow_udf(_take_words, "string")("text", "__parts.start", "__parts.n_words"))
+    mixed = mixed.withColumn("text", F.explode(F.arrow_udf(_take_runs, "array<string>")("text", "__parts.start", "__parts.n_words")))
     return (mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else mixed).select(*columns)
 
 

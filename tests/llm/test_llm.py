@@ -184,6 +184,16 @@ def test_mix_comes_near_its_targets(spark):
     assert [s.target for s in mixing.share_out({"a": 10, "b": 0, None: 90})] == [30.0, 0.0, 70.0]
 
 
+def test_mixed_texts_have_no_holes(spark):
+    """Made-up texts in which no word occurs twice."""
+    texts = {i: f" {i}_start " + "  ".join(f"{i}_{j}" for j in range(1_000)) + "\n" for i in range(9)}
+    documents = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = mixing.mixed_texts(documents).collect()
+    assert all(r.text in texts[r.doc_id] for r in mixed)
+    assert any(r.text == texts[r.doc_id] for r in mixed)
+    assert abs(sum(len(r.text.split()) for r in mixed) - 9_009) < 200
+
+
 @pytest.mark.parametrize("job, label, column", [(toxicity.score_toxicity, "toxic", "predicted"), (quality.score_quality, "quality", "kept")])
 def test_classifiers_on_held_out_labels(spark, job, label, column):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
