@@ -154,14 +154,15 @@ def mixed_texts(documents: DataFrame, **options) -> DataFrame:
 
     Each time that the mix uses a document, every stretch used is a row of its
     own, with its white space, so that no text has holes. ``n_chars``, if there
-    is such a column, is counted anew. Rows that repeat a ``doc_id`` are one
-    document; a null counts as an id."""
+    is such a column, is counted anew. Rows with equal id, text and source are
+    one document; rows that share only an id, or have none, are kept apart."""
     columns = documents.columns
-    documents = documents.dropDuplicates(["doc_id"])
-    placed, parts = mix_sources(documents, **options)
+    own = F.struct("doc_id", "source", F.sha2(F.col("text").cast("binary"), 256).alias("text"))
+    documents = documents.withColumn("__id", own).dropDuplicates(["__id"])
+    placed, parts = mix_sources(documents.select(F.col("__id").alias("doc_id"), "text", "source"), **options)
     used = parts.groupBy("source_no", "first_word", "repeat").agg(F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("__parts"))
     used = placed.where("size > 0").join(used, ["source_no", "first_word"]).select(F.col("doc_id").alias("__id"), "__parts")
-    mixed = documents.join(used, F.col("doc_id").eqNullSafe(F.col("__id")))
+    mixed = documents.join(used, "__id")
     mixed = mixed.withColumn("text", F.explode(F.arrow_udf(_take_runs, "array<string>")("text", "__parts.start", "__parts.n_words")))
     return (mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else mixed).select(*columns)
 

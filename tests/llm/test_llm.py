@@ -194,6 +194,12 @@ def test_mixed_texts_have_no_holes(spark):
     assert abs(sum(len(r.text.split()) for r in mixed) - 9_009) < 200
 
 
+def test_mix_keeps_texts_that_share_an_id_or_have_none(spark):
+    rows = [(None, "a b", "s"), (None, "c d", "s"), (1, "e", "s"), (1, "f", "s"), (1, "f", "s"), (2, "f", "s"), (2, None, "s")]
+    mixed = mixing.mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r.doc_id or 0, r.text) for r in mixed.collect()) == [(0, "a b"), (0, "c d"), (1, "e"), (1, "f"), (2, "f")]
+
+
 @pytest.mark.parametrize("job, label, column", [(toxicity.score_toxicity, "toxic", "predicted"), (quality.score_quality, "quality", "kept")])
 def test_classifiers_on_held_out_labels(spark, job, label, column):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
