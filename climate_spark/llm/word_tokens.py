@@ -24,9 +24,8 @@ class WordCache(dict):
     def learn(self, texts: list[list[str]]) -> None:
         """Make room for, and store, the words of some texts that are cut already."""
         words = set().union(*texts)
-        new = words.difference(self)
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = words
-        new = list(new)
+            new = list(words)
         self.update(zip(new, self.make(new) if new else ()))
