@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.llm.store import keep, read_table
-from climate_spark.llm.word_tokens import CUT, WordCache
+from climate_spark.llm.word_tokens import CUT, WordCache, one_thread
 from climate_spark.llm.words import one_array, stretches, sums_per_text
 from climate_spark.session import job
 
@@ -65,73 +65,71 @@ def token_bytes(vocabulary: dict[str, int]) -> list[bytes]:
     return out
 
 
-def link(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> tuple[list[str], list[int]]:
-    """Groups, as written, and links of two token lists that spell the same
-    bytes. The sizes are those of each token's bytes."""
-    written, links = [], []
-    i = j = a_from = b_from = 0
-    left, right = 0, 0  # where the current tokens end
-    while i < len(a):
-        left, right = left or a_sizes[i], right or b_sizes[j]
-        links.append((a[i] << 32) | b[j])
-        if left == right:
-            i, j, left, right = i + 1, j + 1, 0, 0
-            written.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            a_from, b_from = i, j
-        elif left < right:
-            i, left, right = i + 1, 0, right - left
-        else:
-            j, left, right = j + 1, left - right, 0
-    return written, links
-
-
 class Aligner:
-    """Aligns texts word by word, each different word once. ``spec`` is a
-    byte-level tokenizer in JSON form, ``proto`` a SentencePiece model, which
-    marks the start of a text with a space."""
+    """Aligns texts. ``spec`` is a byte-level tokenizer in JSON form, ``proto`` a
+    SentencePiece model, which marks the start of a text with a space."""
 
     def __init__(self, spec: str, proto: bytes):
         import sentencepiece
         from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_str(spec)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        self.first_bytes = token_bytes(self.first.get_vocab())
-        piece = lambda i: bytes([int(self.second.id_to_piece(i)[3:-1], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
-        self.second_bytes = [piece(i) for i in range(self.second.get_piece_size())]
-        self.known = WordCache(self.align_words)
-
-    def align_words(self, words: list[str]):
-        """Words begin with a space, which the second tokenizer adds by itself."""
-        coded = zip(words, self.first.encode_batch_fast(words, add_special_tokens=False), self.second.encode([w[1:] for w in words], num_threads=1))
-        for word, first, b in coded:
-            a = first.ids
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
-                yield None
-                continue
-            written, links = link(a, list(map(len, a_bytes)), b, list(map(len, b_bytes)))
-            yield ";".join(written), array("q", (len(a), len(b), len(written))).tobytes(), array("q", links).tobytes()
+        one_thread()
+        first = Tokenizer.from_str(spec)
+        first.encode_special_tokens = True
+        first.no_truncation()
+        first.no_padding()
+        second = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        piece = lambda i: bytes([int(second.id_to_piece(i)[3:-1], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode()
+        # Each id's bytes and how it is written, of both tokenizers.
+        self.bytes = [pa.array(x, pa.binary()) for x in (token_bytes(first.get_vocab()), map(piece, range(second.get_piece_size())))]
+        self.written = [pa.array(map(str, range(len(x))), pa.string()) for x in self.bytes]
+        ids = lambda tokens: np.array(tokens, np.int32).tobytes()
+        # Words begin with a space, which the second tokenizer adds by itself.
+        self.known = WordCache(lambda words: (
+            (ids(a.ids), ids(b)) for a, b in zip(first.encode_batch_fast(words, add_special_tokens=False), second.encode([w[1:] for w in words], num_threads=1))
+        ))
 
     def close(self, text: str) -> Groups:
         """The groups of a text that begins and ends where both start anew."""
         return self.close_all([text])[0]
 
     def close_all(self, texts: list[str]) -> list[Groups]:
-        """As ``close``; new words are encoded together."""
+        """As ``close``, for many texts at once. Those that a tokenizer doesn't give
+        back have no groups."""
         cut = [CUT.split(t) if t else [] for t in texts]
-        self.known.learn(cut)
-        return [self._close(words) for words in cut]
-
-    def _close(self, words: list[str]) -> Groups:
-        found = [self.known[w] for w in words]
-        if None in found:
-            return Groups("", np.zeros(3, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), False)
-        pairs, times = np.unique(np.frombuffer(b"".join(f[2] for f in found), np.int64), return_counts=True)
-        return Groups(";".join(f[0] for f in found), np.frombuffer(b"".join(f[1] for f in found), np.int64).reshape(-1, 3).sum(0), pairs, times, True)
+        known = self.known.of(cut)
+        coded = [tuple(zip(*map(known, words))) or ((), ()) for words in cut]
+
+        # All texts' tokens in a row: where each ends, and where each text's end.
+        flat, ends, counts, spelled = [], [], [], []
+        for side, table in enumerate(self.bytes):
+            parts = [b"".join(c[side]) for c in coded]
+            flat.append(np.frombuffer(b"".join(parts), np.int32))
+            counts.append(np.array([len(x) // 4 for x in parts], np.int64))
+            tokens = table.take(pa.array(flat[side]))
+            ends.append(np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int64))
+            edges = np.concatenate([[0], ends[side]])[np.cumsum([0, *counts[side]])].tolist()
+            data = b"".join([tokens.buffers()[2]]) if len(tokens) else b""
+            spelled.append([data[a:b] for a, b in zip(edges, edges[1:])])
+        same = np.array([t.encode() == a == b for t, a, b in zip(texts, *spelled)], bool)
+        if not same.all():
+            texts = [t if ok else "" for t, ok in zip(texts, same)]
+            return [g._replace(same=bool(ok)) for g, ok in zip(self.close_all(texts), same)]
+        text_ends = np.cumsum([len(x) for x in spelled[0]], dtype=np.int64)
+        until = lambda places, among: np.concatenate([[0], np.searchsorted(among, places, side="right")])
+
+        # Tokens overlap in one stretch at most, which ends where either does.
+        both = np.union1d(*ends)
+        links = (flat[0][np.searchsorted(ends[0], both)].astype(np.int64) << 32) | flat[1][np.searchsorted(ends[1], both)]
+        of_text = until(text_ends, both)
+        found = [np.unique(links[a:b], return_counts=True) for a, b in zip(of_text, of_text[1:])]
+
+        common = np.intersect1d(*ends, assume_unique=True)
+        join = lambda values, offsets, mark: pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values), mark)
+        groups = pc.binary_join_element_wise(*(join(names.take(pa.array(x)), until(common, e), ",") for names, x, e in zip(self.written, flat, ends)), "|")
+        group_ends = until(text_ends, common)
+        sizes = np.stack([*counts, np.diff(group_ends)], axis=1)
+        return [Groups(w, n, *f, True) for w, n, f in zip(join(groups, group_ends, ";").to_pylist(), sizes, found)]
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of a range that may begin and end anywhere."""

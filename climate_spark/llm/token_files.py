@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from climate_spark.llm.store import read_table
-from climate_spark.llm.word_tokens import CUT, WordCache
+from climate_spark.llm.word_tokens import CUT, WordCache, one_thread
 from climate_spark.llm.words import one_array, stretches
 from climate_spark.session import fresh_folder, job
 
@@ -53,6 +53,7 @@ def encoder(spec: str):
     that occur in a text get their own ids, as the tokenizer file says."""
     from tokenizers import Tokenizer
 
+    one_thread()
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -60,8 +61,8 @@ def encoder(spec: str):
 
     def encode(texts: list[str]) -> list[bytes]:
         cut = [CUT.split(t) for t in texts]
-        known.learn(cut)
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+        ids = known.of(cut)
+        return [b"".join(map(ids, words)) for words in cut]
 
     return encode
 
