@@ -39,7 +39,7 @@ def _counts_by_word(spec: dict) -> bool:
     kinds = [s["type"] for s in steps]
     collapses = any(s["type"] == "Replace" and s["pattern"] == {"Regex": "\\s+"} and s["content"] == " " for s in steps)
     split = ((spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
-    drops = split.get("type") == "Split" and split.get("invert") and split.get("behavior") == "Removed" and "[^\\s" in str(split.get("pattern"))
+    drops = split.get("type") == "Split" and split.get("invert") and split.get("behavior") == "Removed" and "[^\\s" in (split.get("pattern") or {}).get("Regex", "")
     specials = [t["content"] for t in spec.get("added_tokens", [])]
     return bool(collapses and drops and set(kinds) <= {"NFC", "Replace", "Lowercase"} and "Lowercase" in kinds and not any(set(t) & set(" \t\n\r\v\f") for t in specials))
 
@@ -111,7 +111,7 @@ def count_tokens(texts: DataFrame, tokenizer: str, cache: str, text: str = "text
         texts.select(digest.alias("content"), whole.alias("body")).dropDuplicates(["content"])
         .join(cached(), "content", "left_anti")
     )
-    number = F.arrow_udf(lambda x: pa.array(in_stretches(counter, x, 12_000_000), pa.int64()), T.LongType())
+    number = F.arrow_udf(lambda x: pa.array(in_stretches(counter, x, 1_000_000), pa.int64()), T.LongType())
     misses.select(F.lit(version).alias("tokenizer"), "content", number("body").alias("n_tokens")).write.mode("append").parquet(cache)
     return keyed.join(cached().withColumnRenamed("content", "__content"), "__content", "left").withColumn("n_tokens", F.col("__n")).drop("__content", "__n")
 

@@ -100,6 +100,11 @@ def test_token_counts_equal_the_library(spark, tables, odd_texts, tmp_path):
     assert spark.read.parquet(str(tmp_path / "cache")).count() == len({t or "" for _, t in odd_texts})
 
 
+def test_lower_case_tokenizer_counts_each_word_once():
+    assert token_counts.token_counter(f"{TOKENIZERS}/word_bpe_49k.json")[1]
+    assert not token_counts.token_counter(f"{TOKENIZERS}/byte_bpe_50k.json")[1]
+
+
 def test_pieces_equal_sentencepiece_and_decode(spark, tables, odd_texts):
     import sentencepiece
 
