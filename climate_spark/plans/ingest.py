@@ -20,6 +20,7 @@ retries and repeated actions never call the archive twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from climate_spark.functions.dates import yesterday_in_zone
 from climate_spark.functions.text import parse_decimal, strip_space
 from climate_spark.schema import DAILY_VARIABLES, DEFAULT_SOURCE, MASTER_COLUMNS, OBSERVATION_COLUMNS, REQUEST_UNITS, SCHEDULE_ZONE
-from climate_spark.session import fresh_folder, job
+from climate_spark.session import cut_lineage, fresh_folder, job
 from climate_spark.sources import daily_folder
 from climate_spark.sources.archive import ArchiveClient, fetch_requests
 from climate_spark.sources.csv_text import read_csv_strings
@@ -200,19 +201,23 @@ def _variant_len(c: Column) -> Column:
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """payloads plus ``outcome``, ``n_days`` and ``received``.
+    """payloads plus ``outcome``, ``n_days``, ``received`` and ``days``.
 
     outcome is the first that applies: ``http_error`` (status not 200),
     ``bad_json`` (no body or not a JSON object), ``no_daily`` (absent, null,
     empty or not an object), ``no_time`` (no usable ``time`` array),
     ``ragged`` (an array member of another length than ``time``), else
-    ``ok``. The body is parsed once, into a variant.
+    ``ok``. ``days`` holds the typed arrays of an ``ok`` response, so that
+    nothing needs its body again.
     """
-    # As the only item of an array, an object can't have other text after it.
+    # The body has to be all of an array's first item: what follows it is a hash
+    # that the body can't hold. Other text, or a bracket that closes the array
+    # early, leaves another second item or none.
+    mark = F.xxhash64("body")
     parsed = payloads.withColumns({
-        "_items": F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))),
+        "_items": F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), mark.cast("string"), F.lit("]"))),
     }).withColumns({
-        "_v": F.when(_variant_len(F.col("_items")) == 1, F.try_variant_get("_items", "$[0]", "variant")),
+        "_v": F.when((_variant_len(F.col("_items")) == 2) & (F.try_variant_get("_items", "$[1]", "long") == mark), F.try_variant_get("_items", "$[0]", "variant")),
     }).withColumns({
         "_is_obj": F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")),
         "_daily": F.try_variant_get("_v", "$.daily", "map<string,variant>"),
@@ -230,22 +235,36 @@ def classify(payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     received = (F.col("http_status") == 200) & F.coalesce(F.col("_is_obj"), F.lit(False))
+    array_of = lambda name, kind: F.try_variant_get(F.col("_daily")[name], "$", f"array<{kind}>")
+    days = F.struct(array_of("time", "string").alias("time"), *[array_of(v, "double").alias(c) for v, c in DAILY_VARIABLES.items()])
     return (
         parsed.withColumn("outcome", outcome)
         .withColumn("n_days", F.when(F.col("outcome") == "ok", F.col("_n")).cast("int"))
         .withColumn("received", received)
+        .withColumn("days", F.when(F.col("outcome") == "ok", days))
         .drop("_items", "_v", "_is_obj", "_daily", "_n")
     )
 
 
+def decode(payloads: DataFrame) -> DataFrame:
+    """:func:`classify`, stored for all later uses. Only responses that can't be
+    used keep their body."""
+    decoded = classify(payloads).withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
+    return cut_lineage(decoded)
+
+
+def write_quarantine(decoded: DataFrame, folder: str) -> None:
+    """Keep responses that can't be used, whole and with the reason."""
+    decoded.where(F.col("outcome") != "ok").drop("n_days", "received", "days").write.parquet(folder)
+
+
 @job
 def decode_payloads(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Outcome and day count of every stored response. Those that can't be used
     are also written to the new folder ``quarantine``, whole and with the reason."""
-    classified = classify(read_table(spark, tables, "payloads"))
-    unusable = classified.where(F.col("outcome") != "ok").drop("n_days", "received")
-    unusable.write.parquet(quarantine or fresh_folder(spark, "quarantine"))
-    return classified.select("payload_id", "outcome", "n_days")
+    decoded = decode(read_table(spark, tables, "payloads"))
+    write_quarantine(decoded, quarantine or fresh_folder(spark, "quarantine"))
+    return decoded.select("payload_id", "outcome", "n_days")
 
 
 def outcomes_of_fetches(classified: DataFrame) -> DataFrame:
@@ -278,56 +297,46 @@ def fetch_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes_of_fetches(classify(read_table(spark, tables, "payloads")))
 
 
-def used_payloads(payloads: DataFrame) -> DataFrame:
-    """The payload rows that count for fetches with status ok, with n_days."""
-    classified = classify(payloads)
-    ok = outcomes_of_fetches(classified).where(F.col("status") == "ok").select(
+def used_payloads(decoded: DataFrame) -> DataFrame:
+    """The decoded responses that count for fetches with status ok."""
+    ok = outcomes_of_fetches(decoded).where(F.col("status") == "ok").select(
         F.col("used_payload_id").alias("payload_id")
     )
-    return classified.join(ok, "payload_id", "left_semi")
+    return decoded.join(ok, "payload_id", "left_semi")
 
 
-def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, keep_payload_id: bool = False) -> DataFrame:
-    """One typed observation row per day of each used response.
+def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed observation row per day of each decoded response.
 
     Place attributes come from the cleaned, usable location, never from the
     body. Measures are taken by position; JSON null or an absent variable
     gives NULL and other variables are dropped. The stamp is the fetch time
-    cut to whole seconds.
+    cut to whole seconds. Columns of ``used`` named in ``keep`` stay.
     """
-    v = F.try_parse_json("body")
-    arrays = {
-        col: F.try_variant_get(v, f"$.daily.{var}", "array<double>") for var, col in DAILY_VARIABLES.items()
-    }
-    wide = used.select(
-        "payload_id", "run_id", "location_id",
+    days = used.select(
+        "run_id", "location_id", "days", *keep,
         F.date_trunc("second", "fetched_at").alias("ingested_at_utc"),
-        F.try_variant_get(v, "$.daily.time", "array<string>").alias("_time"),
-        *[a.alias(f"_{c}") for c, a in arrays.items()],
-    )
-    days = wide.select("*", F.posexplode("_time").alias("_i", "_t"))
-    measures = [F.element_at(F.col(f"_{c}"), F.col("_i") + 1).alias(c) for c in DAILY_VARIABLES.values()]
-    rows = days.select(
-        F.to_date("_t").alias("date"), "location_id", "run_id", "payload_id", "ingested_at_utc", *measures,
+        F.posexplode("days.time").alias("_i", "_t"),
     )
+    measures = [F.get(F.col("days")[c], F.col("_i")).alias(c) for c in DAILY_VARIABLES.values()]
+    rows = days.select(F.to_date("_t").alias("date"), "location_id", "run_id", *keep, "ingested_at_utc", *measures)
     place = locations.select("location_id", "city", "country", "latitude", "longitude", "timezone")
-    extra = ["payload_id"] if keep_payload_id else []
     return rows.join(place, "location_id").select(
-        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *extra
+        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *keep
     )
 
 
 @job
 def explode_payloads(spark: SparkSession, tables: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Every usable stored response flattened to one observation row per day."""
-    used = used_payloads(read_table(spark, tables, "payloads"))
+    used = used_payloads(decode(read_table(spark, tables, "payloads")))
     return flatten(used, usable_locations(read_table(spark, tables, "locations")), source)
 
 
 def runs_from_classified(classified: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run: fetches, failures, rows fetched and whether it may be written.
 
-    ``classified`` needs the columns :func:`classify` adds (no body). A fetch
+    ``classified`` needs the columns :func:`classify` adds (no body or days). A fetch
     of a location missing from the list or flagged with a problem counts as
     failed; one failed fetch aborts the whole run. Row counts come from the
     used responses' day counts, so nothing is exploded here.
@@ -349,7 +358,8 @@ def runs_from_classified(classified: DataFrame, locations: DataFrame) -> DataFra
 
 def outcomes_of_runs(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """:func:`runs_from_classified` over raw stored payloads."""
-    return runs_from_classified(classify(payloads).drop("body"), locations)
+    narrow = classify(payloads).select("payload_id", "run_id", "location_id", "attempt", "outcome", "received", "n_days")
+    return runs_from_classified(cut_lineage(narrow), locations)
 
 
 @job
@@ -360,8 +370,13 @@ def run_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 def rows_of_complete_runs(payloads: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Flattened rows of runs whose every fetch is ok; aborted runs give nothing."""
-    ok_runs = outcomes_of_runs(payloads, locations).where(F.col("status") == "ok").select("run_id")
-    used = used_payloads(payloads).join(ok_runs, "run_id", "left_semi")
+    return accepted_rows(decode(payloads), locations, source)
+
+
+def accepted_rows(decoded: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """:func:`rows_of_complete_runs` over decoded responses."""
+    ok_runs = runs_from_classified(decoded, locations).where(F.col("status") == "ok").select("run_id")
+    used = used_payloads(decoded).join(ok_runs, "run_id", "left_semi")
     return flatten(used, usable_locations(locations), source)
 
 
@@ -385,36 +400,29 @@ def run_ingest(
     master_path: str,
     daily_path: str,
     quarantine_path: str,
-    staging_path: str,
     initial_master: DataFrame | None = None,
     source: str = DEFAULT_SOURCE,
 ) -> IngestResult:
     """Validate, quarantine, flatten, write daily partitions and upsert the master.
 
     Nothing is written before the location list passes validation. Unusable
-    responses go to ``quarantine_path`` with their reason. Rows of complete
-    runs replace their dates in ``daily_path`` and are merged into the
-    year-partitioned master at ``master_path`` (created from
-    ``initial_master`` when it does not exist yet). Running the job twice on
-    the same input changes nothing.
+    responses go to the new folder ``quarantine_path`` with their reason. Rows of
+    complete runs replace their dates in ``daily_path`` and are merged into the
+    master at ``master_path`` (created from ``initial_master`` when it does not
+    exist yet). Running the job twice on the same input changes nothing.
     """
     validate_locations(locations)
-    classify(payloads).where(F.col("outcome") != "ok").select(
-        "payload_id", "run_id", "location_id", "attempt", "fetched_at", "http_status", "outcome"
-    ).write.mode("overwrite").parquet(quarantine_path)
-    new_rows = rows_of_complete_runs(payloads, locations, source)
-    new_rows = new_rows.persist()
+    decoded = decode(payloads)
+    write_quarantine(decoded, quarantine_path)
+    new_rows = accepted_rows(decoded, locations, source).persist()
     try:
-        fetched = new_rows.count()
         daily_folder.apply_runs(spark, new_rows, daily_path)
         store = MasterStore(spark, master_path)
-        if not store.exists() and initial_master is not None:
-            store.create(initial_master)
-        store.upsert(new_rows, staging_path)
+        counts = store.upsert(new_rows, initial_master)
     finally:
         new_rows.unpersist()
     master = store.read()
-    return IngestResult(master, fetched, master.count(), master_path, daily_path, quarantine_path)
+    return IngestResult(master, counts.new_rows, master.count(), master_path, daily_path, quarantine_path)
 
 
 @job
@@ -422,9 +430,9 @@ def ingest_run(spark: SparkSession, tables: str, out: str | None = None) -> Data
     """The whole ingest over stored responses; returns the merged master.
 
     Outputs go below ``out`` (a fresh folder under the session's shared
-    checkpoint root when not given): ``master``, ``daily``, ``quarantine``,
-    ``staging`` and ``counts``, to which each call adds its numbers of fetched
-    and of master rows.
+    checkpoint root when not given): ``master``, ``daily``, a ``quarantine`` for
+    each call, and ``counts``, to which each call adds its numbers of fetched and
+    of master rows.
     """
     out = out or fresh_folder(spark, "ingest")
     result = run_ingest(
@@ -433,8 +441,7 @@ def ingest_run(spark: SparkSession, tables: str, out: str | None = None) -> Data
         read_table(spark, tables, "locations"),
         master_path=f"{out}/master",
         daily_path=f"{out}/daily",
-        quarantine_path=f"{out}/quarantine",
-        staging_path=f"{out}/staging",
+        quarantine_path=f"{out}/quarantine/{uuid.uuid4().hex}",
         initial_master=read_table(spark, tables, "weather_master"),
     )
     counts = spark.createDataFrame([(result.fetched_rows, result.master_rows)], "fetched_rows long, master_rows long")

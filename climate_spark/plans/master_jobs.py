@@ -26,19 +26,17 @@ from climate_spark.sources.tables import measures_without_nan, read_observations
 
 
 def upsert_into_store(spark: SparkSession, master: DataFrame, new_rows: DataFrame, out: str) -> DataFrame:
-    """Create a year-partitioned store at ``out/master`` from ``master``, fold
-    ``new_rows`` into it through a staging copy, and return the stored master."""
+    """Fold ``new_rows`` into the store at ``out/master``, which starts from
+    ``master`` if it doesn't exist yet, and return the stored master."""
     store = MasterStore(spark, f"{out}/master")
-    if not store.exists():
-        store.create(master)
-    store.upsert(new_rows, f"{out}/staging")
+    store.upsert(new_rows, master)
     return store.read()
 
 
 @job
 def upsert_master(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """weather_master with the landed observations merged in, written as a
-    new year-partitioned table (the input master is never overwritten)."""
+    table of its own. Neither the input nor an earlier version is overwritten."""
     out = out or fresh_folder(spark, "upsert")
     return upsert_into_store(
         spark, read_table(spark, tables, "weather_master"), read_observations(spark, tables), out

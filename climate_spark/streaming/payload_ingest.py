@@ -2,19 +2,20 @@
 
 A run may only be written when every one of its fetches is ok, but its
 responses can land across several micro-batches, and a late failed attempt
-can abort a run whose other rows arrived earlier. So each batch
-
-1. lands its response metadata (outcome, attempt, day count) and the
-   flattened rows of its usable responses under ``landing/<part>/batch=<id>``
-   (replaced on a replay);
-2. recomputes the status of every run from all landed metadata (one row
-   per stored response, no bodies);
-3. for the years the batch touches, rebuilds the master from the initial
-   master plus the rows of currently complete runs, and replaces those year
-   partitions; the same for the dates it touches in the by-date folder.
-
-Rows of a run that later aborts are thus withdrawn again, and the end state
-equals the batch ingest over the same responses whatever the batch split.
+can abort a run whose other rows are in the master already. Those rows have to
+go again. So each batch
+
+1. lands, below ``landing/<part>/batch=<id>`` (replaced on a replay), what is
+   known of its responses (outcome, attempt, day count), the rows of the usable
+   ones by year, and which dates each run has rows of;
+2. looks up which years and dates the batch's runs have or had rows of;
+3. for these years alone decides anew which runs are complete, merges their
+   rows with the initial master, and lets the result be all that the master
+   holds of these years; the same for the dates in the by-date folder.
+
+Years and dates that an aborted run alone had filled end up without its rows,
+or empty. The end state equals the batch ingest over the same responses,
+whatever the batch split.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from climate_spark.plans.ingest import classify, flatten, outcomes_of_fetches, r
 from climate_spark.schema import DEFAULT_SOURCE, MASTER_COLUMNS, PAYLOAD_SCHEMA
 from climate_spark.session import fresh_folder, job
 from climate_spark.sources import daily_folder
-from climate_spark.sources.master_store import MasterStore, _write_by_year
+from climate_spark.sources.master_store import MasterStore, year_of
 from climate_spark.sources.tables import read_table
 from climate_spark.streaming.source import run_until_caught_up, stream_files, stream_table
 
-META_COLUMNS = ["payload_id", "run_id", "location_id", "attempt", "http_status", "received", "outcome", "n_days"]
+META_COLUMNS = ["payload_id", "run_id", "location_id", "attempt", "received", "outcome", "n_days"]
 
 
 class PayloadIngest:
@@ -49,41 +50,50 @@ class PayloadIngest:
     def _landed(self, part: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/landing/{part}")
 
-    def accepted_rows(self) -> DataFrame:
-        """Landed rows of the used responses of complete runs."""
-        meta = self._landed("meta")
-        ok_runs = runs_from_classified(meta, self.locations).where(F.col("status") == "ok").select("run_id")
-        used = outcomes_of_fetches(meta).where(F.col("status") == "ok").select(F.col("used_payload_id").alias("payload_id"))
-        return self._landed("rows").join(used, "payload_id", "left_semi").join(ok_runs, "run_id", "left_semi").drop("payload_id", "batch")
+    def _land(self, rows: DataFrame, part: str, batch_id: int, *by: str) -> DataFrame:
+        folder = f"{self.out}/landing/{part}/batch={batch_id}"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch).persist()
+        classified = classify(batch).drop("body").persist()
         try:
-            classified.select(*META_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/landing/meta/batch={batch_id}")
-            candidates = classified.where(F.col("outcome") == "ok").drop("outcome", "n_days", "received")
-            rows = flatten(candidates, usable_locations(self.locations), self.source, keep_payload_id=True)
-            rows.write.mode("overwrite").parquet(f"{self.out}/landing/rows/batch={batch_id}")
-            runs = [r.run_id for r in classified.select("run_id").distinct().collect()]
+            runs = self._land(classified.select(*META_COLUMNS), "meta", batch_id).select("run_id").distinct()
+            rows = flatten(classified.where(F.col("outcome") == "ok"), usable_locations(self.locations), self.source, keep=("payload_id",))
+            rows = self._land(rows.withColumn("year", year_of()), "rows", batch_id, "year")
         finally:
             classified.unpersist()
-        self.rebuild(runs)
+        self._land(rows.select("run_id", "date").distinct(), "dates", batch_id)
+        # As long as the calendar, however many rows there are.
+        dates = [r.date for r in self._landed("dates").join(runs, "run_id", "left_semi").select("date").distinct().collect()]
+        self.rebuild(dates)
+
+    def accepted_rows(self, years: list[int]) -> DataFrame:
+        """Landed rows of ``years``, of the used responses of complete runs."""
+        there = self._landed("dates").where(year_of().isin(years)).select("run_id").distinct()
+        meta = self._landed("meta").join(there, "run_id", "left_semi")
+        ok_runs = runs_from_classified(meta, self.locations).where(F.col("status") == "ok").select("run_id")
+        used = outcomes_of_fetches(meta).where(F.col("status") == "ok").select(F.col("used_payload_id").alias("payload_id"))
+        rows = self._landed("rows").where(F.col("year").isin(years))
+        return rows.join(used, "payload_id", "left_semi").join(ok_runs, "run_id", "left_semi").drop("payload_id", "batch", "year")
 
-    def rebuild(self, runs: list[int]) -> None:
-        """Rebuild the year partitions and dates that rows of ``runs`` touch."""
-        touched = self._landed("rows").where(F.col("run_id").isin(runs))
-        years = sorted(r.y for r in touched.select(F.year("date").alias("y")).distinct().collect())
+    def rebuild(self, dates: list) -> None:
+        """Bring the years of ``dates`` in the master, and ``dates`` in the
+        by-date folder, to what the runs that are complete by now say."""
         if not self.store.exists():
             self.store.create(self.initial_master)
-        if not years:
+        if not dates:
             return
-        accepted = self.accepted_rows().persist()
+        years = sorted({d.year if d else 0 for d in dates})
+        accepted = self.accepted_rows(years).persist()
         try:
-            base = self.initial_master.where(F.year("date").isin(years))
-            fresh = accepted.where(F.year("date").isin(years))
-            merged = merge_latest(base, fresh, keep_provenance=True)
-            _write_by_year(merged, self.store.path, "overwrite")
-            dates = touched.select("date").distinct()
-            daily_folder.write_dates(daily_folder.rows_of_latest_run_per_date(accepted.join(dates, "date", "left_semi")), self.daily)
+            base = self.initial_master.where(year_of().isin(years))
+            self.store.replace_years(merge_latest(base, accepted, keep_provenance=True), years)
+            current = daily_folder.rows_of_latest_run_per_date(accepted.where(F.col("date").isin(dates)))
+            left = {r.date for r in current.select("date").distinct().collect()}
+            if left:
+                daily_folder.write_dates(current, self.daily)
+            daily_folder.empty_dates(self.spark, self.daily, [d for d in dates if d not in left])
         finally:
             accepted.unpersist()
 

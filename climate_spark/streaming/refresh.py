@@ -27,13 +27,9 @@ def refresh_master(
     has caught up the three reports are rewritten under ``out/reports``.
     """
     store = MasterStore(spark, f"{out}/master")
-    if not store.exists():
+    run_until_caught_up(landed, lambda batch, _: store.upsert(batch, initial_master), f"{out}/_checkpoint")
+    if not store.exists():  # nothing has landed
         store.create(initial_master)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, f"{out}/staging/batch={batch_id}")
-
-    run_until_caught_up(landed, upsert, f"{out}/_checkpoint")
     if reports:
         write_reports(store.read(), f"{out}/reports")
     return store

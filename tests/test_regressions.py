@@ -33,17 +33,17 @@ def test_streams_read_files_and_folders(spark, sf_small, scratch):
 
 def test_an_upsert_leaves_other_years_alone(spark, scratch):
     store = MasterStore(spark, f"{scratch}/master")
-    for row, staging in ((master_row(2020, 2.0, 1), "a"), (master_row(2020, 3.0, 2), "b"), (master_row(2021, 5.0, 3), "a")):
-        store.upsert(spark.createDataFrame([row], MASTER_SCHEMA), f"{scratch}/{staging}")
+    for row in (master_row(2020, 2.0, 1), master_row(2020, 3.0, 2), master_row(2021, 5.0, 3)):
+        store.upsert(spark.createDataFrame([row], MASTER_SCHEMA))
     assert {r.date.year: r.temp_mean_c for r in store.read().collect()} == {2020: 3.0, 2021: 5.0}
 
 
 def test_text_after_the_object_makes_a_body_unusable(spark):
     """Made-up bodies: a good one, and the same with text after it."""
     body = '{"daily": {"time": ["2020-01-01"]}}'
-    bodies = [body, f" {body}\n", f"{body} <html>", body * 2, f"{body},{body}", "[]", "1", "", None]
+    bodies = [body, f" {body}\n", f"{body} <html>", body * 2, f"{body},{body}", f"{body}] <html>", f"{body},1]", "[]", "1", "", None]
     rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "payload_id long, http_status int, body string")
-    assert [r.outcome for r in classify(rows).orderBy("payload_id").collect()] == ["ok", "ok"] + ["bad_json"] * 7
+    assert [r.outcome for r in classify(rows).orderBy("payload_id").collect()] == ["ok", "ok"] + ["bad_json"] * 9
 
 
 def test_a_master_without_a_measure_merges(spark):

@@ -1,11 +1,14 @@
 """Streams against their batch counterparts, with batch splits and restarts."""
 
+import datetime as dt
+
 import pyspark.sql.functions as F
 import pytest
 
 from climate_spark.operators.merge import merge_latest
 from climate_spark.plans import ingest, master_jobs, quality
-from climate_spark.schema import MASTER_COLUMNS
+from climate_spark.schema import MASTER_COLUMNS, OBSERVATION_SCHEMA, PAYLOAD_SCHEMA
+from climate_spark.sources import daily_folder
 from climate_spark.sources.tables import read_table
 from climate_spark.streaming import monitor, partitions, payload_ingest, refresh
 
@@ -100,3 +103,25 @@ def test_payload_stream_equals_batch_ingest(spark, request, which, tmp_path):
     )
     want = ingest.ingest_run(spark, tables, out=str(tmp_path / "batch"))
     assert rows_of(store.read(), MASTER_COLUMNS) == rows_of(want, MASTER_COLUMNS)
+
+
+def made_up_payload(i, run, place, attempt, day, status=200, temp=1.0):
+    """A response with one day's invented temperature, or an error."""
+    body = f'{{"daily": {{"time": ["{day}"], "temperature_2m_mean": [{temp}]}}}}' if status == 200 else None
+    return (i, run, place, attempt, dt.datetime(2026, 1, run), status, body)
+
+
+def test_a_late_abort_withdraws_what_no_other_run_fills(spark, tmp_path):
+    places = spark.createDataFrame([(i, f"City {i}", "X", "1", "2", "UTC") for i in (1, 2)], "location_id long, city string, country string, latitude string, longitude string, timezone string")
+    batches = [
+        [made_up_payload(1, 1, 1, 1, "2020-05-01"), made_up_payload(2, 2, 1, 1, "2021-05-01", temp=2.0), made_up_payload(3, 3, 1, 1, "2021-05-01", temp=3.0)],
+        [made_up_payload(4, 1, 2, 3, "2020-05-01", status=503), made_up_payload(5, 3, 2, 3, "2021-05-01", status=503)],
+    ]
+    none = spark.createDataFrame([], OBSERVATION_SCHEMA).select(*MASTER_COLUMNS)
+    out, seen = str(tmp_path / "out"), []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, PAYLOAD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"landed/{n}.parquet"))
+        store = payload_ingest.ingest_folder(spark, f"{tmp_path}/landed/*", places, none, out)
+        daily = daily_folder.read_folder(spark, f"{out}/daily")
+        seen.append([sorted((r.date.year, r.temp_mean_c) for r in df.collect()) for df in (store.read(), daily)])
+    assert seen == [[[(2020, 1.0), (2021, 3.0)]] * 2, [[(2021, 2.0)]] * 2]
