@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.functions.dates import yesterday_in_zone
+from climate_spark.functions.json_text import array_length, is_object, strict_json
 from climate_spark.functions.text import parse_decimal, strip_space
 from climate_spark.schema import DAILY_VARIABLES, DEFAULT_SOURCE, MASTER_COLUMNS, OBSERVATION_COLUMNS, REQUEST_UNITS, SCHEDULE_ZONE
 from climate_spark.session import cut_lineage, fresh_folder, job
 from climate_spark.sources import daily_folder
-from climate_spark.sources.archive import ArchiveClient, fetch_requests
+from climate_spark.sources.archive import ArchiveClient, RecordedArchive, fetch_missing
 from climate_spark.sources.csv_text import read_csv_strings
 from climate_spark.sources.master_store import MasterStore
 from climate_spark.sources.tables import read_table
@@ -176,30 +177,26 @@ def build_requests(spark: SparkSession, tables: str) -> DataFrame:
     return requests_for(runs.select("run_id", "start_date", "end_date"), locations)
 
 
+@job
 def fetch_payloads(
-    spark: SparkSession, tables: str, client: ArchiveClient, out: str | None = None, concurrency: int | None = None
+    spark: SparkSession, tables: str, archive: ArchiveClient | RecordedArchive | None = None, out: str | None = None, concurrency: int | None = None
 ) -> DataFrame:
-    """Call the archive once per request of ``build_requests``, with
-    retries, and store every attempt's response body below ``out``.
+    """Ask the archive once per request of ``build_requests``, with retries, and
+    keep every attempt's response below ``out``.
 
-    Needs network access to ``client.base_url``; the stored attempts are the
-    ``payloads`` input of the steps below.
+    Requests that ``out`` holds an answer to, or all allowed attempts of, aren't
+    sent again, so a job that was stopped goes on where it was. Without
+    ``archive`` the table ``archive_responses`` answers in its place. The stored
+    attempts are the ``payloads`` input of the steps below.
     """
-    out = out or fresh_folder(spark, "payloads")
-    return fetch_requests(build_requests(spark, tables), client, out, concurrency)
+    archive = archive or RecordedArchive(read_table(spark, tables, "archive_responses"))
+    triggered = read_table(spark, tables, "fetch_runs").select("run_id", "triggered_at")
+    return fetch_missing(build_requests(spark, tables).join(triggered, "run_id"), archive, out or fresh_folder(spark, "payloads"), concurrency)
 
 
 # ------------------------------------------------------------------ payloads
 
 
-def _daily_map() -> Column:
-    return F.try_variant_get(F.try_parse_json("body"), "$.daily", "map<string,variant>")
-
-
-def _variant_len(c: Column) -> Column:
-    return F.array_size(F.try_variant_get(c, "$", "array<variant>"))
-
-
 def classify(payloads: DataFrame) -> DataFrame:
     """payloads plus ``outcome``, ``n_days``, ``received`` and ``days``.
 
@@ -210,31 +207,23 @@ def classify(payloads: DataFrame) -> DataFrame:
     ``ok``. ``days`` holds the typed arrays of an ``ok`` response, so that
     nothing needs its body again.
     """
-    # The body has to be all of an array's first item: what follows it is a hash
-    # that the body can't hold. Other text, or a bracket that closes the array
-    # early, leaves another second item or none.
-    mark = F.xxhash64("body")
-    parsed = payloads.withColumns({
-        "_items": F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), mark.cast("string"), F.lit("]"))),
-    }).withColumns({
-        "_v": F.when((_variant_len(F.col("_items")) == 2) & (F.try_variant_get("_items", "$[1]", "long") == mark), F.try_variant_get("_items", "$[0]", "variant")),
-    }).withColumns({
-        "_is_obj": F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT")),
+    parsed = payloads.withColumn("_v", strict_json(F.col("body"))).withColumns({
+        "_is_obj": is_object(F.col("_v")),
         "_daily": F.try_variant_get("_v", "$.daily", "map<string,variant>"),
-    }).withColumn("_n", _variant_len(F.col("_daily")["time"]))
+    }).withColumn("_n", array_length(F.col("_daily")["time"]))
     ragged = F.exists(
         F.map_values("_daily"),
-        lambda x: F.coalesce(_variant_len(x) != F.col("_n"), F.lit(False)),
+        lambda x: F.coalesce(array_length(x) != F.col("_n"), F.lit(False)),
     )
     outcome = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("_v").isNull() | ~F.coalesce(F.col("_is_obj"), F.lit(False)), F.lit("bad_json"))
+        .when(~F.col("_is_obj"), F.lit("bad_json"))
         .when(F.col("_daily").isNull() | (F.size("_daily") == 0), F.lit("no_daily"))
         .when(F.col("_n").isNull(), F.lit("no_time"))
         .when(ragged, F.lit("ragged"))
         .otherwise(F.lit("ok"))
     )
-    received = (F.col("http_status") == 200) & F.coalesce(F.col("_is_obj"), F.lit(False))
+    received = (F.col("http_status") == 200) & F.col("_is_obj")
     array_of = lambda name, kind: F.try_variant_get(F.col("_daily")[name], "$", f"array<{kind}>")
     days = F.struct(array_of("time", "string").alias("time"), *[array_of(v, "double").alias(c) for v, c in DAILY_VARIABLES.items()])
     return (
@@ -242,7 +231,7 @@ def classify(payloads: DataFrame) -> DataFrame:
         .withColumn("n_days", F.when(F.col("outcome") == "ok", F.col("_n")).cast("int"))
         .withColumn("received", received)
         .withColumn("days", F.when(F.col("outcome") == "ok", days))
-        .drop("_items", "_v", "_is_obj", "_daily", "_n")
+        .drop("_v", "_is_obj", "_daily", "_n")
     )
 
 
@@ -305,24 +294,25 @@ def used_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.join(ok, "payload_id", "left_semi")
 
 
-def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, keep: tuple[str, ...] = (), with_position: bool = False) -> DataFrame:
     """One typed observation row per day of each decoded response.
 
     Place attributes come from the cleaned, usable location, never from the
     body. Measures are taken by position; JSON null or an absent variable
     gives NULL and other variables are dropped. The stamp is the fetch time
-    cut to whole seconds. Columns of ``used`` named in ``keep`` stay.
+    cut to whole seconds. Columns of ``used`` named in ``keep`` stay, and
+    ``position`` can tell each day's place in its response.
     """
     days = used.select(
         "run_id", "location_id", "days", *keep,
         F.date_trunc("second", "fetched_at").alias("ingested_at_utc"),
-        F.posexplode("days.time").alias("_i", "_t"),
+        F.posexplode("days.time").alias("position", "_t"),
     )
-    measures = [F.get(F.col("days")[c], F.col("_i")).alias(c) for c in DAILY_VARIABLES.values()]
-    rows = days.select(F.to_date("_t").alias("date"), "location_id", "run_id", *keep, "ingested_at_utc", *measures)
+    measures = [F.get(F.col("days")[c], F.col("position")).alias(c) for c in DAILY_VARIABLES.values()]
+    rows = days.select(F.to_date("_t").alias("date"), "location_id", "run_id", *keep, "position", "ingested_at_utc", *measures)
     place = locations.select("location_id", "city", "country", "latitude", "longitude", "timezone")
     return rows.join(place, "location_id").select(
-        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *keep
+        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *keep, *["position"] * with_position
     )
 
 
@@ -373,11 +363,11 @@ def rows_of_complete_runs(payloads: DataFrame, locations: DataFrame, source: str
     return accepted_rows(decode(payloads), locations, source)
 
 
-def accepted_rows(decoded: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+def accepted_rows(decoded: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, with_position: bool = False) -> DataFrame:
     """:func:`rows_of_complete_runs` over decoded responses."""
     ok_runs = runs_from_classified(decoded, locations).where(F.col("status") == "ok").select("run_id")
     used = used_payloads(decoded).join(ok_runs, "run_id", "left_semi")
-    return flatten(used, usable_locations(locations), source)
+    return flatten(used, usable_locations(locations), source, with_position=with_position)
 
 
 # --------------------------------------------------------------- ingest job
@@ -556,7 +546,10 @@ SELECT CAST(u.t[i + 1] AS DATE) AS date, l.city, l.country, l.latitude, l.longit
 FROM u JOIN l USING (location_id)
 """
 
-INGEST_RUN_SQL = """
+
+def merged_ingest_sql(complete_runs: str) -> str:
+    """The master with the flattened rows of some runs merged in."""
+    return """
 SELECT date, city, country, latitude, longitude, timezone,
        {measures}, source, ingested_at_utc FROM (
   SELECT *, row_number() OVER (PARTITION BY date, city
@@ -569,11 +562,14 @@ SELECT date, city, country, latitude, longitude, timezone,
     UNION ALL
     SELECT date, city, country, latitude, longitude, timezone, {plain}, source, ingested_at_utc,
            true, run_id, location_id
-    FROM ({explode}) WHERE run_id IN (SELECT run_id FROM ({runs}) WHERE status = 'ok')))
+    FROM ({explode}) WHERE run_id IN ({complete_runs})))
 WHERE rn = 1
 """.format(
-    measures=", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in DAILY_VARIABLES.values()),
-    plain=", ".join(DAILY_VARIABLES.values()),
-    explode=EXPLODE_PAYLOADS_SQL,
-    runs=RUN_OUTCOMES_SQL,
-)
+        measures=", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in DAILY_VARIABLES.values()),
+        plain=", ".join(DAILY_VARIABLES.values()),
+        explode=EXPLODE_PAYLOADS_SQL,
+        complete_runs=complete_runs,
+    )
+
+
+INGEST_RUN_SQL = merged_ingest_sql(f"SELECT run_id FROM ({RUN_OUTCOMES_SQL}) WHERE status = 'ok'")

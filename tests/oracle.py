@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["locations", "fetch_runs", "payloads", "observations", "weather_master"]
+TABLES = ["locations", "fetch_runs", "payloads", "observations", "weather_master", "archive_responses"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
