@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climate_spark.plans.rankings import write_reports
+from climate_spark.plans.rankings import write_rolled_up
 from climate_spark.schema import OBSERVATION_SCHEMA
 from climate_spark.session import fresh_folder, job
 from climate_spark.sources.master_store import MasterStore
+from climate_spark.sources.report_sums import ReportSums
 from climate_spark.sources.tables import read_table
 from climate_spark.streaming.source import run_until_caught_up, stream_files, stream_table
 
@@ -24,14 +25,17 @@ def refresh_master(
     The merge is a maximum under a total order, so the result does not
     depend on how rows are split into batches, and a replayed batch changes
     nothing. Late rows of any age still replace older ones. After the stream
-    has caught up the three reports are rewritten under ``out/reports``.
+    has caught up, the monthly sums of the years it touched are renewed and the
+    three reports are rewritten from all sums under ``out/reports``.
     """
     store = MasterStore(spark, f"{out}/master")
     run_until_caught_up(landed, lambda batch, _: store.upsert(batch, initial_master), f"{out}/_checkpoint")
     if not store.exists():  # nothing has landed
         store.create(initial_master)
     if reports:
-        write_reports(store.read(), f"{out}/reports")
+        sums = ReportSums(spark, f"{out}/sums")
+        sums.catch_up(store)
+        write_rolled_up(sums.partials(), f"{out}/reports")
     return store
 
 
