@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +30,10 @@ from climate_spark.session import job
 RANGE_BYTES = 65_536
 #: Fragments that one step puts together.
 FAN = 64
+#: Text that a task aligns at once.
+TEXT_BYTES = 300_000
 #: Text whose links are looked up together.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 
 
 class Groups(NamedTuple):
@@ -83,7 +86,7 @@ class Aligner:
         # Each id's bytes and how it is written, of both tokenizers.
         self.bytes = [pa.array(x, pa.binary()) for x in (token_bytes(first.get_vocab()), map(piece, range(second.get_piece_size())))]
         self.written = [pa.array(map(str, range(len(x))), pa.string()) for x in self.bytes]
-        ids = lambda tokens: np.array(tokens, np.int32).tobytes()
+        ids = lambda tokens: array("i", tokens).tobytes()
         # Words begin with a space, which the second tokenizer adds by itself.
         self.known = WordCache(lambda words: (
             (ids(a.ids), ids(b)) for a, b in zip(first.encode_batch_fast(words, add_special_tokens=False), second.encode([w[1:] for w in words], num_threads=1))
@@ -119,12 +122,13 @@ class Aligner:
         until = lambda places, among: np.concatenate([[0], np.searchsorted(among, places, side="right")])
 
         # Tokens overlap in one stretch at most, which ends where either does.
-        both = np.union1d(*ends)
+        merged = np.sort(np.concatenate(ends), kind="stable")  # two sorted runs: merged in one pass
+        twice = np.append(False, merged[1:] == merged[:-1])[: len(merged)]
+        both, common = merged[~twice], merged[twice]
         links = (flat[0][np.searchsorted(ends[0], both)].astype(np.int64) << 32) | flat[1][np.searchsorted(ends[1], both)]
         of_text = until(text_ends, both)
         found = [np.unique(links[a:b], return_counts=True) for a, b in zip(of_text, of_text[1:])]
 
-        common = np.intersect1d(*ends, assume_unique=True)
         join = lambda values, offsets, mark: pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values), mark)
         groups = pc.binary_join_element_wise(*(join(names.take(pa.array(x)), until(common, e), ",") for names, x, e in zip(self.written, flat, ends)), "|")
         group_ends = until(text_ends, common)
@@ -205,7 +209,7 @@ def align_documents(texts: DataFrame, tokenizer: str, model: str) -> DataFrame:
     def align_whole(batches):
         aligner = Aligner(spec, proto)
         for batch in batches:
-            for start, end in stretches(batch["text"], 1_000_000):
+            for start, end in stretches(batch["text"], TEXT_BYTES):
                 part = batch.slice(start, end - start)
                 found = aligner.close_all([f" {t}" if t else "" for t in one_array(part["text"]).to_pylist()])
                 yield _batch(f"{kind}, {_DOCUMENT}", [part["doc_id"], *_document_columns(found)])
@@ -233,7 +237,7 @@ def align_documents(texts: DataFrame, tokenizer: str, model: str) -> DataFrame:
     def make_fragments(batches):
         aligner = Aligner(spec, proto)
         for batch in batches:
-            for start, end in stretches(batch["piece"], 1_000_000):
+            for start, end in stretches(batch["piece"], TEXT_BYTES):
                 part = batch.slice(start, end - start)
                 yield _batch(f"doc_id, digest, part, copies, {_PARTS}", [*(part[c] for c in ("doc_id", "digest", "part", "copies")), *_to_columns([aligner.fragment(t) for t in part["piece"].to_pylist()])])
 
