@@ -33,7 +33,7 @@ FAN = 64
 #: Text that a task aligns at once.
 TEXT_BYTES = 300_000
 #: Text whose links are looked up together.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 12_000_000
 
 
 class Groups(NamedTuple):
