@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from climate_spark.llm.store import read_table
+from climate_spark.llm.word_tokens import one_thread
 from climate_spark.llm.words import in_stretches, split_words, sums_per_text
 from climate_spark.session import fresh_folder, job
 
@@ -66,6 +67,7 @@ def token_counter(path: str):
     def count_tokens(texts: pa.Array) -> np.ndarray:
         from tokenizers import Tokenizer
 
+        one_thread()
         encoder = Tokenizer.from_str(data.decode())
         encoder.no_truncation()
         encoder.no_padding()
