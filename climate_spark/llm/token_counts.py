@@ -64,13 +64,17 @@ def token_counter(path: str):
     by_word = _counts_by_word(spec)
     specials = [t["content"].lower() for t in spec.get("added_tokens", [])]
 
-    def count_tokens(texts: pa.Array) -> np.ndarray:
-        from tokenizers import Tokenizer
+    made = []  # a task's encoder, for all its texts
 
-        one_thread()
-        encoder = Tokenizer.from_str(data.decode())
-        encoder.no_truncation()
-        encoder.no_padding()
+    def count_tokens(texts: pa.Array) -> np.ndarray:
+        if not made:
+            from tokenizers import Tokenizer
+
+            one_thread()
+            made.append(Tokenizer.from_str(data.decode()))
+            made[0].no_truncation()
+            made[0].no_padding()
+        encoder = made[0]
         count = lambda items: np.array([len(x) for x in encoder.encode_batch_fast(items, add_special_tokens=False)], np.int64)
         if not by_word:
             return count(texts.to_pylist())
@@ -113,7 +117,7 @@ def count_tokens(texts: DataFrame, tokenizer: str, cache: str, text: str = "text
         texts.select(digest.alias("content"), whole.alias("body")).dropDuplicates(["content"])
         .join(cached(), "content", "left_anti")
     )
-    number = F.arrow_udf(lambda x: pa.array(in_stretches(counter, x, 1_000_000), pa.int64()), T.LongType())
+    number = F.arrow_udf(lambda x: pa.array(in_stretches(counter, x, 3_000_000), pa.int64()), T.LongType())
     misses.select(F.lit(version).alias("tokenizer"), "content", number("body").alias("n_tokens")).write.mode("append").parquet(cache)
     return keyed.join(cached().withColumnRenamed("content", "__content"), "__content", "left").withColumn("n_tokens", F.col("__n")).drop("__content", "__n")
 
