@@ -5,6 +5,7 @@
 * ``master_as_of_run``: the master as it stood right after a given run;
 * ``write_daily_partitions``: the by-date folder after every run replaced
   the dates it fetched;
+* ``recover_master``: a lost master rebuilt from that folder;
 * ``partition_master_mismatch``: days where that folder and the merged
   master disagree on the cities they hold;
 * ``master_csv_round_trip``: export the master as text and read it back.
@@ -92,6 +93,27 @@ def write_daily_partitions(spark: SparkSession, tables: str, out: str | None = N
     return daily_folder.read_folder(spark, folder)
 
 
+def master_from_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the master that the by-date folder's rows give to ``out``, which must
+    not hold one, and return it."""
+    store = MasterStore(spark, out)
+    if store.exists():
+        raise FileExistsError(f"there is a master at {out} already")
+    store.upsert(daily_folder.read_folder(spark, folder))
+    return store.read()
+
+
+@job
+def recover_master(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Rebuild a lost master from the by-date folder that the landed runs left.
+
+    Rows that a later run replaced in the folder don't come back. Days that are
+    only in the lost master's own history can't be recovered this way."""
+    out = out or fresh_folder(spark, "recovered")
+    daily_folder.apply_runs(spark, read_observations(spark, tables), f"{out}/daily")
+    return master_from_folder(spark, f"{out}/daily", f"{out}/master")
+
+
 def partition_mismatch(master: DataFrame, observations: DataFrame) -> DataFrame:
     """Keys of the merged master whose date has a partition lacking their city."""
     parts = daily_folder.rows_of_latest_run_per_date(observations).select("date", "city").distinct()
@@ -152,6 +174,13 @@ JOIN (SELECT date, max(run_id) AS run_id FROM observations GROUP BY date) m USIN
 
 WRITE_DAILY_PARTITIONS_SQL = f"SELECT {', '.join(OBSERVATION_COLUMNS)} FROM ({_DAILY_ROWS_SQL})"
 
+RECOVER_MASTER_SQL = f"""
+SELECT {_NAN_FREE} FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, city ORDER BY (ingested_at_utc IS NULL) DESC, ingested_at_utc DESC, location_id DESC) AS rn
+  FROM ({_DAILY_ROWS_SQL}))
+WHERE rn = 1
+"""
+
 PARTITION_MASTER_MISMATCH_SQL = f"""
 WITH p AS (SELECT DISTINCT date, city FROM ({_DAILY_ROWS_SQL})),
 d AS (SELECT DISTINCT date FROM observations),

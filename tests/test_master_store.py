@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from climate_spark.plans import master_jobs
 from climate_spark.schema import MASTER_SCHEMA
 from climate_spark.sources.master_store import MasterStore
+from tests.oracle import assert_same, duck
 
 
 def rows(spark, *days):
@@ -72,3 +74,11 @@ def test_the_master_must_exist_to_be_read(spark, scratch):
     assert store.exists() and store.read().count() == 0
     with pytest.raises(FileExistsError):
         store.create(rows(spark))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd"])
+def test_a_lost_master_comes_back_from_the_folder(spark, request, which, scratch):
+    tables = request.getfixturevalue(which)
+    assert_same(master_jobs.recover_master(spark, tables, scratch), duck(tables, master_jobs.RECOVER_MASTER_SQL), ["date", "city"])
+    with pytest.raises(FileExistsError):
+        master_jobs.master_from_folder(spark, f"{scratch}/daily", f"{scratch}/master")
