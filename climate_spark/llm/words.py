@@ -6,6 +6,7 @@ form feed and carriage return. Letters A-Z are lower-cased.
 
 from __future__ import annotations
 
+import ctypes
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Give memory that is free back to the system. Python workers live on after
+    a task, and otherwise keep what they needed at their peak."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(ctypes.CDLL(None), "malloc_trim"):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``."""
 
