@@ -1,10 +1,10 @@
 """Document fingerprints from improbable features.
 
-Windows of 32 bytes are ranked by their entropy: text seldom has windows in
+Windows of 10 bytes are ranked by their entropy: text seldom has windows in
 which nearly all bytes differ. A window that ranks highest among its neighbours
-becomes a feature, wherever in a text it stands. Features go into Bloom
-filters, a new one after every 160, and the filters' shared bits tell how much
-two texts have in common.
+becomes a feature, wherever in a text it stands and however long the text is.
+Features go into Bloom filters, a new one after every 160, and the filters'
+shared bits tell how much two texts have in common.
 """
 
 from __future__ import annotations
@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from climate_spark.llm.store import read_table
 from climate_spark.session import job
 
-WINDOW = 32
-NEIGHBOURS = 16  # positions on each side that a feature must outrank
+WINDOW = 10
+NEIGHBOURS = 4  # a power of two; positions on each side that a feature must outrank
 FILTER_BITS = 2_048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
-#: Texts of fewer bytes have too few windows; every piece of them is a feature.
-SHORT, PIECE = 96, 6
 #: Bytes handled at once, so that the arrays stay in a core's cache.
 GROUP = 200_000
 
@@ -50,23 +48,27 @@ def _disorder(x: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every feature, in order."""
+    """Text number and hash of every feature, in order.
+
+    Zeros follow each text, so that a window starts at each of its bytes. The
+    highest of all always counts, and every text but an empty one has a feature."""
+    gap = b"\0" * (WINDOW - 1)
+    x = np.frombuffer(b"".join(t + gap for t in texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
-    x = np.frombuffer(b"".join(texts), np.uint8)
-    if len(x) <= WINDOW:
+    if not sizes.sum():
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    inside = owner[: len(x) - WINDOW + 1] == owner[WINDOW - 1 :]
+    n = len(x) - WINDOW + 1
+    owner = np.repeat(np.arange(len(texts)), sizes + WINDOW - 1)[:n]
+    inside = np.arange(n) - (np.cumsum(sizes + WINDOW - 1) - sizes - WINDOW + 1)[owner] < sizes[owner]
     # Equal entropies are told apart by content.
-    mark = (x[: len(inside)].astype(np.int64) * 40_503 + x[9 : len(inside) + 9].astype(np.int64) * 30_011 + x[21 : len(inside) + 21].astype(np.int64) * 10_007) & 0xFFFF
+    mark = (x[:n].astype(np.int64) * 40_503 + x[5 : n + 5].astype(np.int64) * 30_011 + x[7 : n + 7].astype(np.int64) * 10_007) & 0xFFFF
     rank = np.where(inside, (_disorder(x) + 400_000 << 16) | mark, -1)
-    # No rank counts beyond the end of its text.
-    gap = np.full(NEIGHBOURS, -1, np.int64)
-    high, width = np.concatenate([gap, rank, gap]), 1
+    # The gap after a text keeps its ranks from those of the next.
+    edge = np.full(NEIGHBOURS, -1, np.int64)
+    high, width = np.concatenate([edge, rank, edge]), 1
     while width < NEIGHBOURS:
         high[:-width] = np.maximum(high[:-width], high[width:])
         width *= 2
-    n = len(rank)
     at = np.flatnonzero((rank >= 0) & (rank > high[:n]) & (rank >= high[NEIGHBOURS + 1 : NEIGHBOURS + 1 + n]))
     found = (np.lib.stride_tricks.sliding_window_view(x, WINDOW)[at].astype(np.uint64) * _FACTORS).sum(1)
     return owner[at], found ^ (found >> np.uint64(29))
@@ -82,18 +84,9 @@ def fingerprint_texts(texts: list[str]) -> list[np.ndarray]:
         while end < len(coded) and (end == start or total + len(coded[end]) <= GROUP):
             total += len(coded[end])
             end += 1
-        group, start = coded[start:end], end
-        text, feature = _features(group)
-        short = np.array([i for i, t in enumerate(group) if 0 < len(t) < SHORT], np.int64)
-        bare = np.setdiff1d(np.flatnonzero([len(t) for t in group]), np.concatenate([text, short]))
-        own = [(i, group[i][j : j + PIECE]) for i in short for j in range(max(1, len(group[i]) - PIECE + 1))] + [(i, group[i]) for i in bare]
-        if own:
-            long = ~np.isin(text, short)
-            text = np.concatenate([text[long], np.array([i for i, _ in own], np.int64)])
-            feature = np.concatenate([feature[long], np.array([int.from_bytes(hashlib.blake2b(t, digest_size=8).digest(), "big") for _, t in own], np.uint64)])
-            order = np.argsort(text, kind="stable")
-            text, feature = text[order], feature[order]
-        n = np.bincount(text, minlength=len(group))
+        text, feature = _features(coded[start:end])
+        n = np.bincount(text, minlength=end - start)
+        start = end
         filters = -(-n // FILTER_FEATURES)
         first = np.cumsum(filters) - filters
         row = first[text] + (np.arange(len(text)) - (np.cumsum(n) - n)[text]) // FILTER_FEATURES
@@ -108,20 +101,22 @@ def fingerprint_texts(texts: list[str]) -> list[np.ndarray]:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How much of the smaller text's features the other one has, from 0 to 1.
 
-    Each of its filters is set against the best of the other's; bits that
-    chance would make equal are taken off. Two empty texts are alike, an empty
+    Each of its filters is set against the best of the other's. Bits that chance
+    would make equal are taken off: the more filters there are to choose from and
+    the fewer bits are set, the more of them. Two empty texts are alike, an empty
     and another one are not."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    if len(a) > len(b):
+    if len(a) > len(b) or (len(a) == len(b) == 1 and np.bitwise_count(a).sum() > np.bitwise_count(b).sum()):
         a, b = b, a
     a, b = a.view(np.uint64), b.view(np.uint64)
     in_a, in_b = (np.bitwise_count(x).sum(1, dtype=np.int64) for x in (a, b))
     best = 0.0
     for own, n in zip(a, in_a):
         both, least = np.bitwise_count(b & own).sum(1, dtype=np.int64), np.minimum(in_b, n)
-        chance = n * in_b / FILTER_BITS
-        best += n * max(0.0, float(((both - chance) / np.maximum(least - chance, 1e-9)).max()))
+        share = in_b / FILTER_BITS
+        chance = np.minimum(n * share + np.sqrt(2 * np.log(len(b)) * n * share * (1 - share)), least - 1)
+        best += n * max(0.0, float(((both - chance) / (least - chance)).max()))
     return min(1.0, best / float(in_a.sum()))
 
 
