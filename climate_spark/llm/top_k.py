@@ -22,9 +22,15 @@ QUERIES = 1_024
 
 
 def _pack(table: pa.Table) -> pa.Table:
-    """A block of vectors as one row."""
-    vectors = table["v"].combine_chunks()
-    return pa.table({"ids": [table["vec_id"].to_numpy().astype(np.int64).tobytes()], "data": [vectors.flatten().to_numpy().astype(np.int64).tobytes()], "dims": pa.array([len(vectors[0])], pa.int32())})
+    """A block of vectors as one row, by id. Rows with the same id count once,
+    with the greatest vector."""
+    ids = table["vec_id"].to_numpy().astype(np.int64)
+    vectors = table["v"].combine_chunks().flatten().to_numpy().astype(np.int64).reshape(len(ids), -1)
+    order = np.argsort(ids, kind="stable")
+    if (np.diff(ids[order]) == 0).any():
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.append(np.diff(ids[order]) != 0, True)]
+    return pa.table({"ids": [ids[order].tobytes()], "data": [vectors[order].tobytes()], "dims": pa.array([vectors.shape[1]], pa.int32())})
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
@@ -77,18 +83,24 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     ``vectors`` has columns ``vec_id`` and ``v``, a list of whole numbers. Each
     length of list is searched by itself; empty lists and null ids take no part.
+    Rows that repeat an id count once, with the greatest of their lists. What is
+    stored grows with the vectors, since blocks of queries and of candidates are
+    stored apart and meet in the tasks.
     """
     vectors = keep(vectors.where("vec_id is not null and size(v) > 0").select("vec_id", "v", is_query.alias("asks")), "vectors")
     counts = vectors.agg(F.count(F.lit(1)), F.count_if("asks")).first()
 
     def packed(rows: DataFrame, n: int, size: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(-(-n // size) or 1))
-        return rows.groupBy(F.size("v").alias("d"), block.alias("block")).applyInArrow(_pack, "ids binary, data binary, dims int")
+        blocks = -(-n // size) or 1
+        dealt = rows.withColumns({"d": F.size("v"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))}).repartition(blocks, "d", "block")
+        return keep(dealt.groupBy("d", "block").applyInArrow(_pack, "ids binary, data binary, dims int"), "vector-blocks")
 
+    # Few queries are cut finer, so that every core has some.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     candidates = packed(vectors, counts[0], BLOCK)
-    queries = packed(vectors.where("asks"), counts[1], QUERIES).withColumnsRenamed({"ids": "q_ids", "data": "q_data", "dims": "q_dims"})
+    queries = packed(vectors.where("asks"), counts[1], max(1, min(QUERIES, -(-counts[1] // cores)))).withColumnsRenamed({"ids": "q_ids", "data": "q_data", "dims": "q_dims"})
     # Whole blocks meet here: one row for thousands of vectors on either side.
-    met = keep(candidates.crossJoin(queries).where("dims = q_dims"), "block-pairs").repartition(vectors.sparkSession.sparkContext.defaultParallelism)
+    met = candidates.hint("shuffle_replicate_nl").crossJoin(queries).where("dims = q_dims")
     found = met.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
