@@ -26,6 +26,10 @@ MOST_REPEATS = 3
 BLOCK = 32
 SLOTS = 4_096
 DOCUMENTS_PER_RUN = 20_000
+#: Output shards whose slots are summed up, and made, in one task.
+SHARDS_PER_RUN = 64
+#: Up to so many sources the recipe is sent to every executor.
+FEW_SOURCES = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -105,7 +109,8 @@ def mix_sources(texts: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     sized = keep(texts.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = share_out({r.source: r.n for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}, weights, most)
     recipe = spark.createDataFrame([(i, s.name, s.size, s.target, -(-s.size // BLOCK)) for i, s in enumerate(sources)], "source_no long, name string, source_size long, target double, blocks long")
-    sized = sized.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    recipe = F.broadcast(recipe) if len(sources) <= FEW_SOURCES else recipe
+    sized = sized.join(recipe, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     # A document's place in its source: a sum within a run of documents, and a
     # sum over the runs before it.
@@ -119,8 +124,14 @@ def mix_sources(texts: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     slots = -(-sum(s.size for s in sources) // BLOCK)
     targets = np.array([s.target for s in sources] or [0.0])
     shards = spark.range(-(-slots // SLOTS)).mapInArrow(_draws(targets, slots, seed), "shard long, source_no long, n long")
-    turn = W.partitionBy("source_no").orderBy("shard").rowsBetween(W.unboundedPreceding, -1)
-    turns = shards.withColumn("begin", F.coalesce(F.sum("n").over(turn), F.lit(0))).where("n > 0").join(F.broadcast(recipe), "source_no")
+    # A source's slots are numbered over all shards as its words are: a sum
+    # within a run of shards, and a sum over the runs before it.
+    runs = -(-slots // (SLOTS * SHARDS_PER_RUN)) or 1
+    shards = shards.where("n > 0").withColumn("run", F.floor(F.col("shard") / SHARDS_PER_RUN))
+    before = lambda n, keys, order: F.coalesce(F.sum(n).over(W.partitionBy(*keys).orderBy(order).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    earlier = shards.groupBy("source_no", "run").agg(F.sum("n").alias("total")).select("source_no", "run", before("total", ["source_no"], "run").alias("run_begin"))
+    turns = shards.join(earlier, ["source_no", "run"]).repartition(runs, "run")
+    turns = turns.withColumn("begin", F.col("run_begin") + before("n", ["run", "source_no"], "shard")).join(recipe, "source_no")
     turns = turns.select("shard", "source_no", "blocks", F.explode(F.sequence("begin", F.col("begin") + F.col("n") - 1)).alias("slot")).where(F.col("slot") < most * F.col("blocks"))
     order = F.arrow_udf(lambda i, n, key: pa.array(shuffled_index(i.to_numpy(), n.to_numpy(), key.to_numpy())), "long")
     repeat = F.floor(F.col("slot") / F.col("blocks"))
