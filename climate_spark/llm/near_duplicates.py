@@ -15,7 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from climate_spark.llm.store import keep, read_table
-from climate_spark.llm.words import hash_words, split_words, stretches
+from climate_spark.llm.words import frugal, hash_words, split_words, stretches
 from climate_spark.session import job
 
 SHINGLE = 5
@@ -24,6 +24,8 @@ COORDINATES = 64
 #: Coordinates that must agree. Two sets at the limit agree on 48 of 64 on
 #: average, and on fewer than 32 about once in 100,000 pairs.
 MATCHES = 32
+#: Lists of so many members at most give all their pairs; longer ones are met in blocks.
+FEW = 8
 #: Members of a group that are compared with as many others at once.
 BLOCK = 512
 
@@ -165,21 +167,28 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     )
     lists = keep(lists, "posts")
     members = lists.select("rep").distinct()
-    sets = keep(texts.join(members, "rep", "left_semi").mapInArrow(_sets, "rep long, shingles binary"), "shingle-sets")
+    sets = keep(texts.join(members, "rep", "left_semi").mapInArrow(frugal(_sets), "rep long, shingles binary"), "shingle-sets")
     signs = keep(classes.select("rep", "signature").join(members, "rep", "left_semi"), "signatures")
 
     # First each list's smallest member with the others: one pair a posting.
     a, b = (signs.select(F.col("rep").alias(c), F.col("signature").alias(f"sign_{c}")) for c in ("a", "b"))
     agree = F.aggregate(F.zip_with("sign_a", "sign_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     stars = lists.join(lists.groupBy("post").agg(F.min("rep").alias("a")), "post").where("rep != a").select("a", F.col("rep").alias("b")).distinct()
-    found = keep(_confirmed(stars.join(b, "b").join(a, "a").where(agree >= MATCHES).select("a", "b"), sets), "links")
+    matching = lambda pairs: _confirmed(pairs.join(b, "b").join(a, "a").where(agree >= MATCHES).select("a", "b"), sets)
+    found = keep(matching(stars), "links")
 
-    # Then the lists that still hold several components. Those that have members
-    # in common form a group, in which every member outside the largest
-    # component is compared with all others.
+    # Then the lists that still hold several components. Short ones give their
+    # other pairs across components. Long ones that have members in common form a
+    # group, in which every member outside the largest component is compared with
+    # all others.
     placed = lists.join(connected_components(found), F.col("rep") == F.col("node"), "left").select("post", "rep", F.coalesce("component", "rep").alias("component"))
-    still_open = placed.groupBy("post").agg(F.min("rep").alias("a"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = keep(placed.join(still_open.select("post", "a"), "post").select("a", "rep", "component").distinct(), "open-lists")
+    still_open = placed.groupBy("post").agg(F.min("rep").alias("a"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high and n > 2")
+    still_open = keep(placed.join(still_open.select("post", "a", "n"), "post"), "open-members")
+    members = F.sort_array(F.collect_list(F.struct("rep", "component")))
+    short = still_open.where(F.col("n") <= FEW).groupBy("post").agg(members.alias("members")).select("members", F.posexplode("members").alias("at", "x"))
+    short = short.where("at > 0").select("x", F.explode(F.slice("members", F.col("at") + 2, FEW)).alias("y")).where("x.component != y.component")
+    found = found.unionByName(keep(matching(short.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()), "links"))
+    placed = keep(still_open.where(F.col("n") > FEW).select("a", "rep", "component").distinct(), "open-lists")
     groups = connected_components(placed.select("a", F.col("rep").alias("b"))).withColumnsRenamed({"node": "rep", "component": "group"})
     grouped = placed.select("rep", "component").distinct().join(groups, "rep")
     parts = grouped.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members"))
@@ -203,7 +212,7 @@ def near_duplicates(texts: DataFrame, doc_id: str = "doc_id", text: str = "text"
     repeat an id are given the component of all of its texts, and rows with a
     null id are kept, with a null component."""
     texts = texts.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = keep(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"), "signed")
+    signed = keep(texts.mapInArrow(frugal(_sign), "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"), "signed")
     same = ["n_shingles", "set_a", "set_b"]
     classes = keep(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.any_value("signature").alias("signature")), "classes")
     links = _links(classes, texts.withColumnRenamed("doc_id", "rep"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climate_spark.llm.store import in_fold, read_labels, read_table, sample_texts
-from climate_spark.llm.words import Words, in_stretches, split_words, stretches
+from climate_spark.llm.words import Words, frugal, in_stretches, split_words, stretches
 from climate_spark.session import job
 
 REJECT_AT = 0.7
@@ -157,7 +157,7 @@ def train_toxicity(
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     sample = sample_texts(texts, labels.select("doc_id", "toxic"), max_texts).select("text", "toxic").repartition(tasks).persist()
     toxic, other = (sample.where(F.col("toxic") == y).count() for y in (1, 0))
-    counted = sample.mapInArrow(_count_features, "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other > 2").persist()
+    counted = sample.mapInArrow(frugal(_count_features), "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other > 2").persist()
     # Log-likelihood ratio of each feature's presence against the label; chance
     # alone seldom takes a feature, of n that are counted, past 1.5 log n.
     rate = max(toxic, 1) / max(toxic + other, 1)
@@ -165,7 +165,7 @@ def train_toxicity(
     ratio = 2 * (part("toxic", rate) + part("other", max(1 - rate, 1e-9)))
     chosen = [r.feature for r in counted.where(ratio > 1.5 * np.log(max(counted.count(), 2))).orderBy(ratio.desc(), "feature").limit(max_features).collect()]
     numbers = {f: i for i, f in enumerate(chosen)}
-    examples = sample.mapInArrow(_examples(numbers, identity_terms), "toxic int, has array<long>, lacks array<long>").collect()
+    examples = sample.mapInArrow(frugal(_examples(numbers, identity_terms)), "toxic int, has array<long>, lacks array<long>").collect()
     counted.unpersist()
     sample.unpersist()
     weights, bias = _fit(examples, len(chosen), swap_penalty)

@@ -23,6 +23,16 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def frugal(run):
+    """A function for ``mapInArrow`` that gives free memory back when it ends."""
+
+    def wrapped(batches):
+        yield from run(batches)
+        release_memory()
+
+    return wrapped
+
+
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``."""
 
@@ -49,10 +59,12 @@ def stretches(texts: pa.Array, size: int = 4_000_000):
         start, done = end, ends[end - 1]
 
 
-def in_stretches(function, texts: pa.Array, size: int = 4_000_000) -> np.ndarray:
-    """Apply ``function``, from texts to an array with a value for each, part by part."""
+def in_stretches(function, texts: pa.Array, size: int = 2_000_000) -> np.ndarray:
+    """Apply ``function``, from texts to an array with a value for each, part by
+    part, and give free memory back."""
     texts = one_array(texts)
     parts = [function(texts.slice(a, b - a)) for a, b in stretches(texts, size)]
+    release_memory()
     return np.concatenate(parts) if parts else function(texts)
 
 
