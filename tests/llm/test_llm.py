@@ -81,6 +81,15 @@ def test_links_outside_the_largest_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_links_between_members_of_short_and_long_lists(spark):
+    """Made-up texts around one passage: neighbours are similar, others aren't."""
+    passage = [f"p{i}" for i in range(40)]
+    rows = [(i, " ".join([*passage, *(f"{i // 2}_{j}" for j in range(50)), str(i)])) for i in range(24)]
+    rows += [(100 + i, " ".join([*(f"q{j}" for j in range(40)), *(f"{i // 2}-{j}" for j in range(50)), str(i)])) for i in range(6)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_paths_rings_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 140)]
     ring = [(i, (i - 199) % 9 + 200) for i in range(200, 209)]
@@ -158,6 +167,32 @@ def test_edited_texts(spark, tables, odd_texts):
     assert found[0].fingerprint == found[1].fingerprint and found[0].near_next == 1
 
 
+def test_likeness_at_every_length():
+    """Made-up words. A small edit leaves a text alike, also across any length,
+    and short texts have little in common with a long one by chance."""
+    rng = np.random.default_rng(2)
+    word = lambda: "".join(rng.choice(list("etaoinshrdlucmfwyp"), int(rng.integers(2, 9))))
+    long = " ".join(word() for _ in range(20_000))
+    edited, unlike = [], []
+    for size in range(60, 200, 2):
+        text = " ".join(word() for _ in range(80))[:size]
+        own, less, more = fingerprints.fingerprint_texts([text, text[:-3], long])
+        edited.append(fingerprints.likeness(own, less))
+        unlike.append(fingerprints.likeness(own, more))
+    assert min(edited) > 0.5 and np.mean(edited) > 0.85
+    assert np.mean(unlike) < 0.05 and max(unlike) < 0.35
+
+
+def test_nearest_embeddings_leave_out_unusable_vectors(spark, tmp_path):
+    """Rows with the same id count once; null and non-finite components don't."""
+    rows = [(0, [0.5, -0.25]), (0, [0.5, -0.25]), (1, [0.999, 0.0]), (1, [0.999, 0.0]), (2, [-0.001, 1.0]), (3, None), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (50, [float("inf"), 1.0]), (100, [0.25, 0.25]), (None, [1.0, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = {i: [math.floor(256 * float(np.float32(c))) for c in x] for i, x in rows if i in (0, 1, 2, 100)}
+    want = {(q, n, i, -s) for q in (0, 100) for n, (s, i) in enumerate(sorted((-int(np.dot(whole[q], whole[i])), i) for i in whole if i != q), 1)}
+    found = top_k.nearest_embeddings(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.integers(-9, 9, 6).tolist()) for i in range(600)] + [(700 + i, [1] * 6) for i in range(9)]  # ties
