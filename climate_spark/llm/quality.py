@@ -112,7 +112,8 @@ def add_site_record(scored: DataFrame, host: str, path: str, own: str, into: str
     """
     p, names = F.col(own), ("__host", "__path")
     keyed = scored.withColumns({"__host": F.struct(F.col(host)), "__path": F.struct(F.col(path))})
-    paths = keyed.groupBy(*names).agg(F.count(p).alias("n"), F.sum(p).alias("s"))
+    # Stored, since several steps read it and ``own`` may be costly to work out.
+    paths = keep(keyed.groupBy(*names).agg(F.count(p).alias("n"), F.sum(p).alias("s")), "site-sums")
     hosts = paths.groupBy("__host").agg(F.sum("n").alias("host_n"), F.sum("s").alias("host_s"))
 
     def prior_size(table: DataFrame, n: str, s: str, mean) -> float:
