@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that they themselves and their site's record speak against."""
     model = quality.train_quality(docs, read_labels(spark, sf_dir, "quality"))
-    scored = docs.withColumn("__text_score", quality.text_quality(model))
+    scored = keep(docs.withColumn("__text_score", quality.text_quality(model)), "text-quality")
     return quality.add_site_record(scored, "source", "lang", "__text_score", "__score").where(F.col("__score") >= quality.KEEP_FROM).select(*docs.columns)
 
 
