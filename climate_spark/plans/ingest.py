@@ -35,6 +35,7 @@ from climate_spark.sources import daily_folder
 from climate_spark.sources.archive import ArchiveClient, RecordedArchive, fetch_missing
 from climate_spark.sources.csv_text import read_csv_strings
 from climate_spark.sources.master_store import MasterStore
+from climate_spark.sources.place_history import PLACE, place_as_of
 from climate_spark.sources.tables import read_table
 
 REQUIRED_LOCATION_COLUMNS = ["city", "country", "latitude", "location_id", "longitude", "timezone"]
@@ -294,14 +295,15 @@ def used_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.join(ok, "payload_id", "left_semi")
 
 
-def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE, keep: tuple[str, ...] = (), with_position: bool = False) -> DataFrame:
+def flatten(used: DataFrame, locations: DataFrame | None, source: str = DEFAULT_SOURCE, keep: tuple[str, ...] = (), with_position: bool = False) -> DataFrame:
     """One typed observation row per day of each decoded response.
 
     Place attributes come from the cleaned, usable location, never from the
     body. Measures are taken by position; JSON null or an absent variable
     gives NULL and other variables are dropped. The stamp is the fetch time
     cut to whole seconds. Columns of ``used`` named in ``keep`` stay, and
-    ``position`` can tell each day's place in its response.
+    ``position`` can tell each day's place in its response. Without ``locations``
+    the place attributes are among the kept columns.
     """
     days = used.select(
         "run_id", "location_id", "days", *keep,
@@ -310,10 +312,17 @@ def flatten(used: DataFrame, locations: DataFrame, source: str = DEFAULT_SOURCE,
     )
     measures = [F.get(F.col("days")[c], F.col("position")).alias(c) for c in DAILY_VARIABLES.values()]
     rows = days.select(F.to_date("_t").alias("date"), "location_id", "run_id", *keep, "position", "ingested_at_utc", *measures)
-    place = locations.select("location_id", "city", "country", "latitude", "longitude", "timezone")
-    return rows.join(place, "location_id").select(
-        *[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *keep, *["position"] * with_position
-    )
+    if locations is not None:
+        rows = rows.join(locations.select("location_id", *PLACE), "location_id")
+    more = [c for c in keep if c not in OBSERVATION_COLUMNS]
+    return rows.select(*[F.lit(source).alias(c) if c == "source" else F.col(c) for c in OBSERVATION_COLUMNS], *more, *["position"] * with_position)
+
+
+def flatten_as_of_fetch(payloads: DataFrame, history: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Usable responses flattened with each place as it stood when it was fetched,
+    so that later edits of the place list don't change old rows. ``history`` is
+    that of :mod:`~climate_spark.sources.place_history`."""
+    return flatten(place_as_of(used_payloads(decode(payloads)), history, "fetched_at"), None, source, keep=tuple(PLACE))
 
 
 @job

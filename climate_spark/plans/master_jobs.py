@@ -5,6 +5,7 @@
 * ``master_as_of_run``: the master as it stood right after a given run;
 * ``write_daily_partitions``: the by-date folder after every run replaced
   the dates it fetched;
+* ``pack_daily_partitions``: the same with old months packed into one folder each;
 * ``recover_master``: a lost master rebuilt from that folder;
 * ``partition_master_mismatch``: days where that folder and the merged
   master disagree on the cities they hold;
@@ -23,6 +24,7 @@ from climate_spark.session import fresh_folder, job
 from climate_spark.sources import daily_folder
 from climate_spark.sources.csv_text import read_master_csv, write_master_csv
 from climate_spark.sources.master_store import MasterStore
+from climate_spark.sources.packed_dates import PackedDates
 from climate_spark.sources.tables import read_observations, read_table
 
 
@@ -93,6 +95,19 @@ def write_daily_partitions(spark: SparkSession, tables: str, out: str | None = N
     return daily_folder.read_folder(spark, folder)
 
 
+@job
+def pack_daily_partitions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the landed observations by date, pack the old months before the last
+    run comes, and return what a reader then finds: the same rows as without packing."""
+    packed = PackedDates(spark, out or fresh_folder(spark, "packed"))
+    rows = read_observations(spark, tables)
+    last = rows.agg(F.max("run_id")).first()[0]
+    packed.apply_runs(rows.where(F.col("run_id") < last))
+    packed.pack()
+    packed.apply_runs(rows.where(F.col("run_id") == last))
+    return packed.read() if packed.exists() else rows.select(*OBSERVATION_COLUMNS)
+
+
 def master_from_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the master that the by-date folder's rows give to ``out``, which must
     not hold one, and return it."""
