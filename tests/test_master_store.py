@@ -82,3 +82,17 @@ def test_a_lost_master_comes_back_from_the_folder(spark, request, which, scratch
     assert_same(master_jobs.recover_master(spark, tables, scratch), duck(tables, master_jobs.RECOVER_MASTER_SQL), ["date", "city"])
     with pytest.raises(FileExistsError):
         master_jobs.master_from_folder(spark, f"{scratch}/daily", f"{scratch}/master")
+
+
+@pytest.mark.parametrize("job", [master_jobs.upsert_master])
+def test_a_master_is_written_from_rows_dealt_out_once(spark, odd, monkeypatch, job):
+    """Merging and the order of files need the same rows together."""
+    plans, write = [], MasterStore.write_dealt
+
+    def note(store, rows, *more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(store, rows, *more)
+
+    monkeypatch.setattr(MasterStore, "write_dealt", note)
+    job(spark, odd)
+    assert plans and {p.count("Exchange ") for p in plans} == {1}
