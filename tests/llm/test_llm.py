@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -268,3 +269,15 @@ def test_pipeline_handles_odd_rows(spark, tables):
         found = stage(spark, documents, tables)
         found.collect()
         assert name == "encoding" or found.columns == documents.columns
+
+
+def test_kinds_of_texts_are_those_of_all_texts(spark):
+    """Made-up texts of a few words; the search starts from eight of them."""
+    rows = [(i, f"{'river water' if i % 3 else 'stone'} {'x' * (i % 7)} {i % 5}") for i in range(300)]
+    ranks = language_model.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    centres = language_model.find_kinds(spark.createDataFrame(rows, "doc_id long, text string"), ranks, 8)
+    batch = pa.RecordBatch.from_pydict({"text": [t for _, t in rows]})
+    shapes = np.concatenate([np.frombuffer(b["shapes"][0].as_py(), np.float16).reshape(-1, language_model.TOKENS) for b in language_model._shapes(ranks)([batch])]).astype(np.float32)
+    near = language_model._nearest(shapes, centres)
+    for k in set(near):
+        assert np.allclose(centres[k], shapes[near == k].mean(0), atol=1e-4)
