@@ -58,8 +58,11 @@ def conflicting_revisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def copies_by_run(observations: DataFrame) -> DataFrame:
-    """Per run: rows, and rows beyond the first of each identical group."""
-    per_row = observations.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Per run: rows, and rows beyond the first of each identical group.
+
+    Most rows occur once, so grouping them before they are dealt out would only
+    fill each reading task's memory with its whole share of the table."""
+    per_row = observations.repartition("run_id", "location_id", "date").groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("run_id").agg(
         F.sum("n").alias("n_rows"), (F.sum("n") - F.count(F.lit(1))).alias("n_copies")
     )

@@ -59,3 +59,9 @@ def test_contiguous_index_across_buckets(spark):
     for per_bucket in (None, 4, 1):
         got = {r.run_id: r.idx for r in contiguous_index(df, "run_id", rows_per_bucket=per_bucket).collect()}
         assert got == {v: k for k, v in enumerate(sorted(ids))}
+
+
+def test_landed_rows_are_dealt_out_before_copies_are_counted(spark, odd):
+    """Otherwise a reading task holds all different rows of its share."""
+    plan = quality.duplicate_rows_by_run(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(run_id")
