@@ -78,11 +78,13 @@ def climate_normals(daily: DataFrame) -> DataFrame:
 
     The calendar is a circle, so early January includes late December. Rows
     are first summed per city and calendar day, whatever the number of years,
-    and only these sums are handed on to the days around them.
+    and only these sums are handed on to the days around them. A city's days,
+    at most one for each date, are dealt to one task first: table files hold few
+    days of many cities, which can't be summed up where they are read.
     """
     place = F.dayofyear(F.make_date(F.lit(2000), F.month("date"), F.dayofmonth("date"))) - 1
     sums = [f(m).alias(f"{p}_{m}") for m in NORMALS for p, f in (("s", F.sum), ("n", F.count))]
-    per_day = daily.groupBy("city", place.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+    per_day = daily.select("city", "date", *NORMALS).repartition("city").groupBy("city", place.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"), *sums)
     around = F.explode(F.sequence(F.lit(-NORMAL_DAYS), F.lit(NORMAL_DAYS)))
     spread = per_day.withColumn("_step", around).withColumn("_day", F.pmod(F.col("_day") + F.col("_step"), F.lit(366)))
     means = [F.when(F.sum(f"n_{m}") > 0, F.sum(f"s_{m}") / F.sum(f"n_{m}")).alias(name) for m, name in NORMALS.items()]

@@ -60,3 +60,9 @@ def test_approx_quantiles_within_rank_bound(spark, request, which):
             assert distance <= 0.5, (r.city, r.month, q, v, lo, hi, n)
             if achievable:
                 assert distance <= 0.01 * n, (r.city, r.month, q, v, lo, hi, n)
+
+
+def test_normals_are_summed_up_after_a_city_is_in_one_task(spark, odd):
+    """Otherwise a reading task holds sums of nearly every row of its share."""
+    plan = climate.daily_climate_normals(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.rindex("HashAggregate") < plan.rindex("Exchange ")
