@@ -3,6 +3,7 @@
 import pytest
 
 from climate_spark.plans import ingest, master_jobs, quality
+from climate_spark.sources import csv_text
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -65,3 +66,10 @@ def test_landed_rows_are_dealt_out_before_copies_are_counted(spark, odd):
     """Otherwise a reading task holds all different rows of its share."""
     plan = quality.duplicate_rows_by_run(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(run_id")
+
+
+def test_exported_text_comes_in_small_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_text, "ROWS_PER_FILE", 10)
+    csv_text.write_csv(spark.range(0, 95, 1, 1), scratch)
+    back = csv_text.read_csv_strings(spark, scratch)
+    assert len(back.inputFiles()) == 10 and back.count() == 95
