@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from climate_spark.plans import master_jobs, rankings
 from climate_spark.schema import MASTER_SCHEMA
 from climate_spark.sources.master_store import MasterStore
+from climate_spark.streaming import refresh
 from tests.oracle import assert_same, duck
 
 
@@ -84,7 +85,7 @@ def test_a_lost_master_comes_back_from_the_folder(spark, request, which, scratch
         master_jobs.master_from_folder(spark, f"{scratch}/daily", f"{scratch}/master")
 
 
-@pytest.mark.parametrize("job", [master_jobs.upsert_master, rankings.report_sums])
+@pytest.mark.parametrize("job", [master_jobs.upsert_master, rankings.report_sums, refresh.incremental_refresh_stream])
 def test_a_master_is_written_from_rows_dealt_out_once(spark, odd, monkeypatch, job):
     """Merging and the order of files need the same rows together."""
     plans, write = [], MasterStore.write_dealt
