@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from climate_spark.plans import master_jobs, rankings
 from climate_spark.schema import MASTER_SCHEMA
+from climate_spark.session import fresh_folder
 from climate_spark.sources.master_store import MasterStore
 from climate_spark.streaming import refresh
 from tests.oracle import assert_same, duck
@@ -85,7 +86,13 @@ def test_a_lost_master_comes_back_from_the_folder(spark, request, which, scratch
         master_jobs.master_from_folder(spark, f"{scratch}/daily", f"{scratch}/master")
 
 
-@pytest.mark.parametrize("job", [master_jobs.upsert_master, rankings.report_sums, refresh.incremental_refresh_stream])
+def upsert_without_rain(spark, tables):
+    """A merge into a master that lacks a measure."""
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    return master_jobs.upsert_into_store(spark, read("weather_master").drop("rain_sum_mm"), read("observations"), fresh_folder(spark, "older"))
+
+
+@pytest.mark.parametrize("job", [upsert_without_rain, master_jobs.upsert_master, rankings.report_sums, refresh.incremental_refresh_stream])
 def test_a_master_is_written_from_rows_dealt_out_once(spark, odd, monkeypatch, job):
     """Merging and the order of files need the same rows together."""
     plans, write = [], MasterStore.write_dealt
