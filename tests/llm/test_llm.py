@@ -281,3 +281,16 @@ def test_kinds_of_texts_are_those_of_all_texts(spark):
     near = language_model._nearest(shapes, centres)
     for k in set(near):
         assert np.allclose(centres[k], shapes[near == k].mean(0), atol=1e-4)
+
+
+def test_shapes_are_found_in_small_parts(monkeypatch):
+    """Memory follows the parts, however large a batch of texts is."""
+    import pyarrow as pa
+
+    sizes, split = [], language_model.split_words
+    monkeypatch.setattr(language_model, "split_words", lambda texts: sizes.append(sum(len(t) for t in texts.to_pylist())) or split(texts))
+    ranks = language_model.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    texts = pa.RecordBatch.from_pydict({"text": ["some words " * 100_000] * 10})
+    found = [b["shapes"][0].as_py() for b in language_model._shapes(ranks)([texts])]
+    assert max(sizes) <= 4_000_000 and sum(sizes) == 11_000_000
+    assert sum(map(len, found)) == 10 * 2 * language_model.TOKENS
