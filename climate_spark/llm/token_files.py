@@ -23,6 +23,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -38,6 +39,10 @@ from climate_spark.session import fresh_folder, job
 SAMPLE_TEXTS, SAMPLE_IDS = 4_000, 1_024
 DICTIONARY_BYTES = 65_536
 READ_BYTES = 4_000_000
+#: Texts are encoded in parts of so many bytes, and their words so many at once.
+ENCODE_BYTES, WORDS_AT_ONCE = 24_000_000, 1_000
+#: A space at which a text can't be cut without looking at what stands around it.
+UNUSUAL_SPACE = r"^ | $| [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
 
 def file_system(folder: str):
@@ -49,20 +54,60 @@ def file_system(folder: str):
 
 
 def encoder(spec: str):
-    """A function from a list of texts to their ids as bytes. Special tokens
-    that occur in a text get their own ids, as the tokenizer file says."""
+    """A function from texts to their ids as bytes. Special tokens that occur in a
+    text get their own ids, as the tokenizer file says.
+
+    Every different word of the texts is encoded once, many in a row."""
     from tokenizers import Tokenizer
 
     one_thread()
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known = WordCache(lambda words: (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
-
-    def encode(texts: list[str]) -> list[bytes]:
-        cut = [CUT.split(t) for t in texts]
-        ids = known.of(cut)
-        return [b"".join(map(ids, words)) for words in cut]
+    tokens = tokenizer.get_vocab()
+    begins = np.zeros(max(tokens.values(), default=0) + 1, bool)
+    begins[[i for t, i in tokens.items() if t[:1] == "\u0120"]] = True  # a space, in byte-level tokens
+
+    def ids_of(words: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def spell(words: list[str]) -> list[np.ndarray]:
+        """The ids of all words, each after a space, in one row, and how many each has."""
+        ids = ids_of([" " + " ".join(words)])[0]
+        first = np.flatnonzero(begins[ids])
+        if len(first) == len(words) and first[0] == 0:
+            return [ids, np.diff(first, append=len(ids))]
+        each = ids_of([f" {w}" for w in words])
+        return [np.concatenate(each), np.array([len(x) for x in each])]
+
+    def encode_plain(texts: pa.Array) -> pa.Array:
+        lists = pc.split_pattern(texts, " ")
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        parts, later = lists.flatten(), np.ones(offsets[-1], bool)
+        later[offsets[:-1]] = False
+        words, starts = parts.filter(pa.array(later)).dictionary_encode(), parts.filter(pa.array(~later))
+        order = pc.sort_indices(words.dictionary)  # the tokenizer remembers what it met just before
+        vocabulary = words.dictionary.take(order)
+        rows = [spell(vocabulary.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(vocabulary), WORDS_AT_ONCE)]
+        first = ids_of(starts.to_pylist())
+        ids = np.concatenate([np.empty(0, "<u4"), *(r[0] for r in rows), *first])
+        ends = np.cumsum(np.concatenate([[0], *(r[1] for r in rows), [len(x) for x in first]]), dtype=np.int64) * 4
+        which, place = np.empty(len(parts), np.int64), np.empty(len(order), np.int64)
+        place[order.to_numpy()] = np.arange(len(order))
+        which[later], which[~later] = place[words.indices.to_numpy()], len(order) + np.arange(len(first))
+        known = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), known.take(pa.array(which))), pa.scalar(b"", pa.large_binary()))
+
+    cache = WordCache(lambda words: (x.tobytes() for x in ids_of(words)))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        texts = one_array(texts)
+        odd = pc.match_substring_regex(texts, UNUSUAL_SPACE)
+        plain = iter(encode_plain(texts.filter(pc.invert(odd))).to_pylist())
+        cut = [CUT.split(t) for t in texts.filter(odd).to_pylist()]
+        known = cache.of(cut)
+        others = (b"".join(map(known, words)) for words in cut)
+        return [next(others if o else plain) for o in odd.to_pylist()]
 
     return encode
 
@@ -74,8 +119,8 @@ def fit_dictionary(texts: DataFrame, spec: str) -> bytes:
     def some_ids(batches):
         encode = encoder(spec)
         for batch in batches:
-            for start, end in stretches(batch["text"], 1_000_000):
-                ids = encode(one_array(batch["text"].slice(start, end - start)).to_pylist())
+            for start, end in stretches(batch["text"], ENCODE_BYTES):
+                ids = encode(batch["text"].slice(start, end - start))
                 middle = [max(0, len(x) // 8 - SAMPLE_IDS // 2) * 4 for x in ids]
                 yield pa.RecordBatch.from_arrays([pa.array([x[m : m + 4 * SAMPLE_IDS] for x, m in zip(ids, middle)], pa.binary())], names=["ids"])
 
@@ -123,9 +168,9 @@ def write_token_files(texts: DataFrame, tokenizer: str, folder: str, end_id: int
         at = before = 0
         with system.open_output_stream(f"{root}/{path}") as file:
             for batch in batches:
-                for start, stop in stretches(batch["text"], 1_000_000):
+                for start, stop in stretches(batch["text"], ENCODE_BYTES):
                     part = batch.slice(start, stop - start)
-                    ids = [x + end for x in encode(one_array(part["text"]).to_pylist())]
+                    ids = [x + end for x in encode(part["text"])]
                     frames = [compressor.compress(x) for x in ids]
                     file.write(b"".join(frames))
                     size, n = np.array([len(x) for x in frames], np.int64), np.array([len(x) // 4 for x in ids], np.int64)

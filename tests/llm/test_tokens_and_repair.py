@@ -192,3 +192,32 @@ def test_empty_tables(spark, tables):
         assert job(spark, f"{tables}/none").collect() == []
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_repair.repair_report(none, none).collect() == []
+
+
+def test_different_words_are_encoded_many_in_a_row(monkeypatch):
+    import pyarrow as pa
+    import tokenizers
+
+    class Counting:
+        """The real tokenizer, noting how many texts it is given."""
+
+        def __init__(self, spec):
+            self.real = tokenizer.from_str(spec)
+
+        def __getattr__(self, name):
+            return getattr(self.real, name)
+
+        def encode_batch_fast(self, texts, **more):
+            used.extend(texts)
+            return self.real.encode_batch_fast(texts, **more)
+
+    used, tokenizer = [], tokenizers.Tokenizer
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_str": staticmethod(Counting)}))
+    with open(BYTE_LEVEL, encoding="utf-8") as file:
+        spec = file.read()
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdeé,.!'", k=6)) for _ in range(3_000)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(50)]  # made up
+    found = token_files.encoder(spec)(pa.array(texts))
+    assert found == [np.array(tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert len(used) < 100 and sum(map(len, used)) < 30_000
