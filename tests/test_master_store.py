@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from climate_spark.plans import master_jobs, rankings
 from climate_spark.schema import MASTER_SCHEMA
 from climate_spark.session import fresh_folder
+from climate_spark.sources import year_table
 from climate_spark.sources.master_store import MasterStore
 from climate_spark.streaming import refresh
 from tests.oracle import assert_same, duck
@@ -104,3 +105,17 @@ def test_a_master_is_written_from_rows_dealt_out_once(spark, odd, monkeypatch, j
     monkeypatch.setattr(MasterStore, "write_dealt", note)
     job(spark, odd)
     assert plans and {p.count("Exchange ") for p in plans} == {1}
+
+
+def test_many_rows_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    """Each task then sorts few enough rows for its memory."""
+    monkeypatch.setattr(year_table, "ROWS_A_TASK", 2)
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    days = [(str(dt.date(2020, 1, 1) + dt.timedelta(i)), float(i), 1) for i in range(8 * few)]
+    store, tasks = MasterStore(spark, f"{scratch}/large"), []
+    write = store.write_dealt
+    monkeypatch.setattr(store, "write_dealt", lambda dealt, *a: (tasks.append(dealt.rdd.getNumPartitions()), write(dealt, *a)))
+    store.create(rows(spark, *days[: 4 * few]))
+    store.upsert(rows(spark, *days[2 * few :]))
+    assert tasks[1] > few
+    assert content(store.read()) == sorted((d, t) for d, t, _ in days)
