@@ -117,5 +117,5 @@ def test_many_rows_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(store, "write_dealt", lambda dealt, *a: (tasks.append(dealt.rdd.getNumPartitions()), write(dealt, *a)))
     store.create(rows(spark, *days[: 4 * few]))
     store.upsert(rows(spark, *days[2 * few :]))
-    assert tasks[1] > few
+    assert tasks[0] == 2 * few and tasks[1] > few
     assert content(store.read()) == sorted((d, t) for d, t, _ in days)
