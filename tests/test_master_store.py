@@ -119,3 +119,11 @@ def test_many_rows_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
     store.upsert(rows(spark, *days[2 * few :]))
     assert tasks[0] == 2 * few and tasks[1] > few
     assert content(store.read()) == sorted((d, t) for d, t, _ in days)
+
+
+def test_rows_are_never_dealt_to_so_many_tasks_that_they_are_sorted_twice(spark, scratch, monkeypatch):
+    """With more than 200 tasks Spark would sort rows before sending them out, too."""
+    monkeypatch.setattr(year_table, "ROWS_A_TASK", 1)
+    days = rows(spark, *[(str(dt.date(2020, 1, 1) + dt.timedelta(i)), float(i), 1) for i in range(300)])
+    store = MasterStore(spark, f"{scratch}/many")
+    assert 100 < store.deal(days.withColumn("year", year_table.year_of()), 300).rdd.getNumPartitions() <= 200
