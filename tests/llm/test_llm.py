@@ -9,13 +9,14 @@ import math
 import os
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from climate_spark.llm import chats, fingerprints, language_model, mixing, near_duplicates, pieces, quality, token_counts, top_k, toxicity
+from climate_spark.llm import attention, chats, fingerprints, language_model, mixing, near_duplicates, pieces, quality, token_counts, top_k, toxicity, words
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -294,3 +295,31 @@ def test_shapes_are_found_in_small_parts(monkeypatch):
     found = [b["shapes"][0].as_py() for b in language_model._shapes(ranks)([texts])]
     assert max(sizes) <= 4_000_000 and sum(sizes) == 11_000_000
     assert sum(map(len, found)) == 10 * 2 * language_model.TOKENS
+
+
+def test_words_are_split_and_encoded_a_few_at_a_time(monkeypatch):
+    """Memory follows the parts. The made-up texts share words across parts."""
+    texts = [f"Word{i % 7} again {i} " + "x y " * 50_000 for i in range(30)] + [None, " "]
+    sizes, split = [], words._split_part
+    monkeypatch.setattr(words, "_split_part", lambda part, lower: sizes.append(part.nbytes) or split(part, lower))
+    found = words.split_words(pa.array(texts))
+    assert max(sizes) < 2_100_000 < sum(sizes)
+    back = [[found.vocabulary[i] for i in found.ids[a:b]] for a, b in zip(found.offsets[:-1], found.offsets[1:])]
+    assert back == [(t or "").lower().split() for t in texts]
+
+    class Library:
+        """Stands for the tokenizers library; a text's only id is its length."""
+
+        most = 0
+
+        def encode_batch_fast(self, some, add_special_tokens):
+            self.most = max(self.most, len(some))
+            return [SimpleNamespace(ids=[len(t)]) for t in some]
+
+        def decode_batch(self, ids, skip_special_tokens):
+            return ["x" * sum(i) for i in ids]
+
+    library = Library()
+    ids, n, back = pieces._encode(library, ["x" * (i % 9) for i in range(12_000)])
+    assert library.most <= 5_000
+    assert ids.tolist() == [i % 9 for i in range(12_000) if i % 9] and n.sum() == len(ids) and back.all()
