@@ -323,3 +323,13 @@ def test_words_are_split_and_encoded_a_few_at_a_time(monkeypatch):
     ids, n, back = pieces._encode(library, ["x" * (i % 9) for i in range(12_000)])
     assert library.most <= 5_000
     assert ids.tolist() == [i % 9 for i in range(12_000) if i % 9] and n.sum() == len(ids) and back.all()
+
+
+def test_attention_learns_from_few_windows_at_once(monkeypatch):
+    """Memory doesn't grow with the stretch of made-up tokens."""
+    rng, most, attend = np.random.default_rng(0), [], attention._attend
+    monkeypatch.setattr(attention, "_attend", lambda m, keys, *more: most.append(len(keys)) or attend(m, keys, *more))
+    tokens = rng.integers(0, 64, 20_001)
+    model = attention.start_attention(rng.integers(0, 9, (64, 64)), np.arange(64) < 32)
+    attention.learn_attention(model, attention.pack_learned(model), tokens[:-1], tokens[1:], np.zeros(20_000, np.int64))
+    assert max(most) <= 64 and sum(most) >= 1_250
