@@ -17,6 +17,7 @@ of tasks that were lost or run twice don't occur in it and are never read.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 import zlib
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from climate_spark.llm.store import read_table
 from climate_spark.llm.word_tokens import CUT, WordCache, one_thread
-from climate_spark.llm.words import one_array, stretches
+from climate_spark.llm.words import frugal, gather, one_array, stretches
 from climate_spark.session import fresh_folder, job
 
 #: The dictionary is fitted to at most so many documents, and to so many ids
@@ -40,9 +41,12 @@ SAMPLE_TEXTS, SAMPLE_IDS = 4_000, 1_024
 DICTIONARY_BYTES = 65_536
 READ_BYTES = 4_000_000
 #: Texts are encoded in parts of so many bytes, and their words so many at once.
-ENCODE_BYTES, WORDS_AT_ONCE = 24_000_000, 1_000
+ENCODE_BYTES, WORDS_AT_ONCE = 16_000_000, 200
 #: A space at which a text can't be cut without looking at what stands around it.
 UNUSUAL_SPACE = r"^ | $| [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+#: A word of letters and what follows it without a space, such as a full stop.
+#: Byte-level tokenizers always cut there.
+WORD_AND_REST = r"^(?P<word>[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+)(?P<rest>[\x00-@\[-`{-\x7f](?s:.*))$"
 
 
 def file_system(folder: str):
@@ -57,7 +61,8 @@ def encoder(spec: str):
     """A function from texts to their ids as bytes. Special tokens that occur in a
     text get their own ids, as the tokenizer file says.
 
-    Every different word of the texts is encoded once, many in a row."""
+    Every different word of the texts is encoded once, many in a row, and so is
+    everything that follows a word without a space."""
     from tokenizers import Tokenizer
 
     one_thread()
@@ -67,18 +72,47 @@ def encoder(spec: str):
     tokens = tokenizer.get_vocab()
     begins = np.zeros(max(tokens.values(), default=0) + 1, bool)
     begins[[i for t, i in tokens.items() if t[:1] == "\u0120"]] = True  # a space, in byte-level tokens
+    steps = json.loads(spec)
+    cuts = steps.get("pre_tokenizer") or {}
+    cuts = cuts.get("type") == "ByteLevel" and cuts.get("use_regex", True) and not steps.get("normalizer")
+    cuts = cuts and not any(t["single_word"] or t["content"][:1].isalpha() for t in steps.get("added_tokens", []))
 
     def ids_of(words: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def spell(words: list[str]) -> list[np.ndarray]:
+    def spell(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each after a space, in one row, and how many each has."""
         ids = ids_of([" " + " ".join(words)])[0]
         first = np.flatnonzero(begins[ids])
         if len(first) == len(words) and first[0] == 0:
-            return [ids, np.diff(first, append=len(ids))]
-        each = ids_of([f" {w}" for w in words])
-        return [np.concatenate(each), np.array([len(x) for x in each])]
+            return ids, np.diff(first, append=len(ids))
+        return in_a_row(ids_of([f" {w}" for w in words]))
+
+    def in_a_row(each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate([np.empty(0, "<u4"), *each]), np.array([len(x) for x in each], np.int64)
+
+    def as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        ends = np.append(0, np.cumsum(sizes)) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def spell_all(words: pa.Array, skip: int = 0) -> pa.Array:
+        """Each word's ids after a space, without the first ``skip``."""
+        words = words.dictionary_encode()
+        order = pc.sort_indices(words.dictionary)  # the tokenizer remembers what it met just before
+        vocabulary, place = words.dictionary.take(order), np.empty(len(order), np.int64)
+        place[order.to_numpy()] = np.arange(len(order))
+        rows = [spell(vocabulary.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(vocabulary), WORDS_AT_ONCE)]
+        ids, sizes = (np.concatenate([np.empty(0, kind), *x]) for kind, x in (("<u4", (r[0] for r in rows)), (np.int64, (r[1] for r in rows))))
+        first = np.cumsum(sizes) - sizes
+        ids = np.delete(ids, (first[:, None] + np.arange(skip)).ravel()) if skip else ids
+        return as_bytes(ids, sizes - skip).take(pa.array(place[words.indices.to_numpy()]))
+
+    def spell_parts(words: pa.Array) -> pa.Array:
+        """The same, with the rest of a word encoded apart."""
+        parts = pc.extract_regex(words, WORD_AND_REST)
+        rest = pc.binary_join_element_wise("a", pc.fill_null(pc.struct_field(parts, "rest"), ""), "")  # after a short word
+        ends = spell_all(rest, len(ids_of([" a"])[0]))
+        return pc.binary_join_element_wise(spell_all(pc.if_else(parts.is_valid(), pc.struct_field(parts, "word"), words)), ends, pa.scalar(b"", pa.large_binary()))
 
     def encode_plain(texts: pa.Array) -> pa.Array:
         lists = pc.split_pattern(texts, " ")
@@ -86,16 +120,9 @@ def encoder(spec: str):
         parts, later = lists.flatten(), np.ones(offsets[-1], bool)
         later[offsets[:-1]] = False
         words, starts = parts.filter(pa.array(later)).dictionary_encode(), parts.filter(pa.array(~later))
-        order = pc.sort_indices(words.dictionary)  # the tokenizer remembers what it met just before
-        vocabulary = words.dictionary.take(order)
-        rows = [spell(vocabulary.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(vocabulary), WORDS_AT_ONCE)]
-        first = ids_of(starts.to_pylist())
-        ids = np.concatenate([np.empty(0, "<u4"), *(r[0] for r in rows), *first])
-        ends = np.cumsum(np.concatenate([[0], *(r[1] for r in rows), [len(x) for x in first]]), dtype=np.int64) * 4
-        which, place = np.empty(len(parts), np.int64), np.empty(len(order), np.int64)
-        place[order.to_numpy()] = np.arange(len(order))
-        which[later], which[~later] = place[words.indices.to_numpy()], len(order) + np.arange(len(first))
-        known = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        known = pa.concat_arrays([(spell_parts if cuts else spell_all)(words.dictionary), as_bytes(*in_a_row(ids_of(starts.to_pylist())))])
+        which = np.empty(len(parts), np.int64)
+        which[later], which[~later] = words.indices.to_numpy(), len(words.dictionary) + np.arange(len(starts))
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), known.take(pa.array(which))), pa.scalar(b"", pa.large_binary()))
 
     cache = WordCache(lambda words: (x.tobytes() for x in ids_of(words)))
@@ -118,14 +145,14 @@ def fit_dictionary(texts: DataFrame, spec: str) -> bytes:
 
     def some_ids(batches):
         encode = encoder(spec)
-        for batch in batches:
+        for batch in gather(batches, "text", ENCODE_BYTES):
             for start, end in stretches(batch["text"], ENCODE_BYTES):
                 ids = encode(batch["text"].slice(start, end - start))
                 middle = [max(0, len(x) // 8 - SAMPLE_IDS // 2) * 4 for x in ids]
                 yield pa.RecordBatch.from_arrays([pa.array([x[m : m + 4 * SAMPLE_IDS] for x, m in zip(ids, middle)], pa.binary())], names=["ids"])
 
     share = min(1.0, 1.5 * SAMPLE_TEXTS / max(1, texts.count()))
-    samples = [bytes(r[0]) for r in texts.select("text").sample(share, seed=1).limit(SAMPLE_TEXTS).mapInArrow(some_ids, "ids binary").collect()]
+    samples = [bytes(r[0]) for r in texts.select("text").sample(share, seed=1).limit(SAMPLE_TEXTS).mapInArrow(frugal(some_ids), "ids binary").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples: they are the dictionary
@@ -167,7 +194,7 @@ def write_token_files(texts: DataFrame, tokenizer: str, folder: str, end_id: int
         path = f"ids-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
         at = before = 0
         with system.open_output_stream(f"{root}/{path}") as file:
-            for batch in batches:
+            for batch in gather(batches, "text", ENCODE_BYTES):
                 for start, stop in stretches(batch["text"], ENCODE_BYTES):
                     part = batch.slice(start, stop - start)
                     ids = [x + end for x in encode(part["text"])]
@@ -181,7 +208,7 @@ def write_token_files(texts: DataFrame, tokenizer: str, folder: str, end_id: int
     # The last key deals out rows that are equal in all columns.
     order = ["doc_id", "__text", "__deal"]
     sorted_texts = texts.withColumns({"__text": F.xxhash64("text"), "__deal": F.rand(1)}).repartitionByRange(*order).sortWithinPartitions(*order)
-    index = sorted_texts.select("doc_id", "text").mapInArrow(write, f"doc_id {kind}, file string, at long, size long, before long, n_tokens long, dictionary string")
+    index = sorted_texts.select("doc_id", "text").mapInArrow(frugal(write), f"doc_id {kind}, file string, at long, size long, before long, n_tokens long, dictionary string")
     index.write.parquet(f"{folder}/index")
     return read_index(texts.sparkSession, folder)
 

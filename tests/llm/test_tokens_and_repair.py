@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from climate_spark.llm import alignment, chat_repair, token_files
+from climate_spark.llm import alignment, chat_repair, token_files, words
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 BYTE_LEVEL, PIECES = f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/piece_bpe_32k.model"
@@ -221,3 +221,42 @@ def test_different_words_are_encoded_many_in_a_row(monkeypatch):
     found = token_files.encoder(spec)(pa.array(texts))
     assert found == [np.array(tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert len(used) < 100 and sum(map(len, used)) < 30_000
+
+
+def test_what_follows_a_word_is_encoded_apart(monkeypatch):
+    """Made-up words, each with several endings; some hold special tokens or other scripts."""
+    import pyarrow as pa
+    import tokenizers
+
+    class Counting:
+        def __init__(self, spec):
+            self.real = tokenizer.from_str(spec)
+
+        def __getattr__(self, name):
+            return getattr(self.real, name)
+
+        def encode_batch_fast(self, some, **more):
+            used.extend(some)
+            return self.real.encode_batch_fast(some, **more)
+
+    used, tokenizer = [], tokenizers.Tokenizer
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_str": staticmethod(Counting)}))
+    with open(BYTE_LEVEL, encoding="utf-8") as file:
+        spec = file.read()
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdeéß", k=7)) for _ in range(2_000)]
+    ends = [".", ",", "'s", "'ll.", "-x", ".\nThe", "\n\n", "42", "<|endoftext|>", "\tв", "e\u0301.", "ж!", "。a", "\x00", ""]
+    texts = [" ".join(w + e for w in words) for e in ends] + [" ".join(ends[:-1]), "'s", ""]
+    found = token_files.encoder(spec)(pa.array(texts))
+    assert sum(map(len, used)) < 0.5 * sum(map(len, texts))
+    assert found == [np.array(tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_small_batches_are_encoded_together():
+    import pyarrow as pa
+
+    batches = [pa.RecordBatch.from_pydict({"text": ["some words"] * 100, "at": [i] * 100}) for i in range(50)]
+    found = list(words.gather(iter(batches), "text", 10_000))
+    assert 5 <= len(found) <= 10 and max(b["text"].nbytes for b in found) <= 10_000
+    assert pa.Table.from_batches(found) == pa.Table.from_batches(batches).combine_chunks()
+    assert list(words.gather(iter([]), "text", 10)) == []
