@@ -333,3 +333,41 @@ def test_attention_learns_from_few_windows_at_once(monkeypatch):
     model = attention.start_attention(rng.integers(0, 9, (64, 64)), np.arange(64) < 32)
     attention.learn_attention(model, attention.pack_learned(model), tokens[:-1], tokens[1:], np.zeros(20_000, np.int64))
     assert max(most) <= 64 and sum(most) >= 1_250
+
+
+@pytest.fixture
+def attention_case():
+    """A made-up model, and tokens of texts that end inside windows."""
+    rng = np.random.default_rng(1)
+    model = attention.start_attention(rng.integers(0, 9, (64, 64)), np.arange(64) < 32)
+    model = model._replace(output=rng.normal(0, 1, model.output.shape).astype(np.float32), distance=rng.normal(0, 1, model.distance.shape).astype(np.float32))
+    return model, rng.integers(0, 64, 150), rng.integers(0, 64, 150), np.repeat([0, 1, 2, 3], [5, 60, 1, 84])
+
+
+def test_attention_scores_against_plain_sums(attention_case):
+    m, tokens, following, text = attention_case
+    score, start = attention.score_tokens(m, tokens, following, text)
+    for i, (t, after) in enumerate(zip(tokens, following)):
+        seen = [j for j in range(max(0, i // 16 * 16 - 16), i + 1) if text[j] == text[i]]
+        weight = np.exp([m.query[t] @ m.key[tokens[j]] + m.distance[i - j] for j in seen])
+        chance = np.exp(weight / weight.sum() @ m.value[tokens[seen]] @ m.output + m.follows[t])
+        chance /= chance.sum()
+        assert math.isclose(score[i], math.log(chance[m.classes[after]]) + m.within[t, after], rel_tol=1e-4, abs_tol=1e-4)
+        assert math.isclose(start[i], math.log(chance @ m.starts), rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_attention_learns_along_its_gradients(attention_case):
+    m, tokens, following, text = attention_case
+    surprise = lambda m: -np.mean(attention.score_tokens(m, tokens[:144], following[:144], text[:144])[0] - m.within[tokens[:144], following[:144]], dtype=float)
+    grads = [np.zeros(p.shape, np.float32) for p in m[:5]]
+    padded, owner = attention._pad(tokens[:144], text[:144])
+    attention._add_gradients(grads, m, padded[:9], owner[:9], m.classes[following[:144]], np.full(144, 1 / 144, np.float32))
+    for i, g in enumerate(grads):
+        size = np.sqrt((g**2).sum())
+        moved = [surprise(m._replace(**{m._fields[i]: m[i] + side * 0.02 * g / size})) for side in (1, -1)]
+        assert math.isclose((moved[0] - moved[1]) / 0.04, size, rel_tol=0.02)
+
+
+def test_blank_texts_add_no_word():
+    found = words.split_words(pa.array(["", " \n", "A b", None, "a"]))
+    assert (found.offsets.tolist(), found.ids.tolist(), found.vocabulary) == ([0, 0, 0, 2, 2, 3], [0, 1, 0], ["a", "b"])
