@@ -127,3 +127,26 @@ def test_rows_are_never_dealt_to_so_many_tasks_that_they_are_sorted_twice(spark,
     days = rows(spark, *[(str(dt.date(2020, 1, 1) + dt.timedelta(i)), float(i), 1) for i in range(300)])
     store = MasterStore(spark, f"{scratch}/many")
     assert 100 < store.deal(days.withColumn("year", year_table.year_of()), 300).rdd.getNumPartitions() <= 200
+
+
+def test_merged_rows_are_worked_out_once(spark, odd, monkeypatch):
+    """The years' row counts tell how to deal them out; a range would need a sample of all rows."""
+    plans, write = [], MasterStore.write_dealt
+    monkeypatch.setattr(MasterStore, "write_dealt", lambda store, rows, *more: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(store, rows, *more)))
+    refresh.incremental_refresh_stream(spark, odd)
+    assert plans and not any("rangepartitioning" in p for p in plans)
+
+
+def test_rows_are_dealt_evenly_whatever_their_keys(spark, scratch, monkeypatch):
+    """Made-up rows: one date has most of them, some lack a date or a city, and keys occur twice."""
+    monkeypatch.setattr(year_table, "ROWS_A_TASK", 50)
+    days = [("2020-05-01", f"City {i % 300}") for i in range(600)] + [(None, "A"), (None, "A"), ("2021-01-01", None), ("2021-01-01", None), (None, None)]
+    df = spark.createDataFrame(days, "date string, city string").withColumn("date", F.col("date").cast("date")).withColumn("year", year_table.year_of())
+    store = MasterStore(spark, f"{scratch}/master")
+    dealt = store.deal_by_year(df, year_table.rows_by_year(df), F.month("date"), "city")
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 605 and len(sizes) == 13 and max(sizes) < 100
+    assert dealt.groupBy("date", "city").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").isEmpty()
+    new = df.drop("year").withColumns({f.name: F.lit(None).cast(f.dataType) for f in MASTER_SCHEMA if f.name not in df.columns})
+    store.upsert(new)
+    assert sorted(map(str, store.read().select("date", "city").collect())) == sorted(map(str, df.select("date", "city").distinct().collect()))
