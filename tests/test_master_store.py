@@ -129,11 +129,12 @@ def test_rows_are_never_dealt_to_so_many_tasks_that_they_are_sorted_twice(spark,
     assert 100 < store.deal(days.withColumn("year", year_table.year_of()), 300).rdd.getNumPartitions() <= 200
 
 
-def test_merged_rows_are_worked_out_once(spark, odd, monkeypatch):
+@pytest.mark.parametrize("job", [refresh.incremental_refresh_stream, rankings.report_sums])
+def test_rows_are_written_without_a_sample_of_them(spark, odd, monkeypatch, job):
     """The years' row counts tell how to deal them out; a range would need a sample of all rows."""
     plans, write = [], MasterStore.write_dealt
     monkeypatch.setattr(MasterStore, "write_dealt", lambda store, rows, *more: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(store, rows, *more)))
-    refresh.incremental_refresh_stream(spark, odd)
+    job(spark, odd)
     assert plans and not any("rangepartitioning" in p for p in plans)
 
 
