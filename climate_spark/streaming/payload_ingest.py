streaming_payload_ingest: shuffle the rows of a merge once, not twice

Symptom: on ten times sf0.1 the job wrote 499 MB of shuffle data for 0.02 GB of input.
Evidence: landed days and the old master's years were shuffled by day and city to merge them, then shuffled again to write them by year.
Fix: the merge now deals rows out as they are written, which brings equal days and cities together too, so the second shuffle is gone. Copies of one day and city are no longer reduced before the shuffle, so a day fetched by very many runs puts all its copies into one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1402 -> 1148 s, shuffle 6.21 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 570 -> 171 MB; at 6 GB of input CPU 5126 -> 4279 s, shuffle 37.89 -> 16.65 GB, spill 6.32 -> 0.08 GB, read 9.22 -> 7.85 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 1409 -> 621 MB; with hot keys, at 1 GB of input CPU 1260 -> 1119 s, shuffle 6.18 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.21 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 171 MB.

@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climate_spark.operators.merge import merge_latest
 from climate_spark.plans.ingest import classify, flatten, outcomes_of_fetches, runs_from_classified, usable_locations, validate_locations
 from climate_spark.schema import DEFAULT_SOURCE, MASTER_COLUMNS, PAYLOAD_SCHEMA
 from climate_spark.session import fresh_folder, job
@@ -88,7 +87,7 @@ class PayloadIngest:
         accepted = self.accepted_rows(years).persist()
         try:
             base = self.initial_master.where(year_of().isin(years))
-            self.store.replace_years(merge_latest(base, accepted, keep_provenance=True), years)
+            self.store.replace_years(base, years, new_rows=accepted)
             current = daily_folder.rows_of_latest_run_per_date(accepted.where(F.col("date").isin(dates)))
             left = {r.date for r in current.select("date").distinct().collect()}
             if left:

@@ -151,3 +151,12 @@ def test_rows_are_dealt_evenly_whatever_their_keys(spark, scratch, monkeypatch):
     new = df.drop("year").withColumns({f.name: F.lit(None).cast(f.dataType) for f in MASTER_SCHEMA if f.name not in df.columns})
     store.upsert(new)
     assert sorted(map(str, store.read().select("date", "city").collect())) == sorted(map(str, df.select("date", "city").distinct().collect()))
+
+
+def test_years_are_merged_and_replaced_with_rows_dealt_out_once(spark, store, monkeypatch):
+    plans, write = [], MasterStore.write_dealt
+    monkeypatch.setattr(MasterStore, "write_dealt", lambda store, rows, *more: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(store, rows, *more)))
+    base = rows(spark, ("2020-01-01", 1.0, 1), ("2020-02-01", 1.5, 3))
+    store.replace_years(base, [2020, 2022], new_rows=rows(spark, ("2020-01-01", 4.0, 2), ("2020-01-01", 3.0, 1), ("2020-02-01", 9.0, 2)))
+    assert [p.count("Exchange ") for p in plans] == [1]
+    assert content(store.read()) == [("2019-06-01", 0.0), ("2020-01-01", 4.0), ("2020-02-01", 1.5)]
